@@ -113,8 +113,14 @@ def nearest_neighbour(
                 F.floor(F.col("_qlat") / g).alias("_qi"),
                 F.floor(F.col("_qlon") / g).alias("_qj"),
             )
-            .select("_qlat", "_qlon", "_qj", (F.col("_qi") + F.explode(offsets)).alias("_ci"))
-            .select("_qlat", "_qlon", "_ci", F.pmod(F.col("_qj") + F.explode(offsets), F.lit(ncols)).alias("_cj"))
+            .select("_qlat", "_qlon", "_qi", "_qj", F.explode(offsets).alias("_di"))
+            .select("_qlat", "_qlon", "_qi", "_qj", "_di", F.explode(offsets).alias("_dj"))
+            .select(
+                "_qlat",
+                "_qlon",
+                (F.col("_qi") + F.col("_di")).alias("_ci"),
+                F.pmod(F.col("_qj") + F.col("_dj"), F.lit(ncols)).alias("_cj"),
+            )
         )
         pairs = probes.join(cells, ["_ci", "_cj"], "inner").withColumn(
             "_d", haversine_km("_qlat", "_qlon", "_clat", "_clon", radius)
