@@ -20,7 +20,10 @@ from blotter.plans.sqlparts import AREA_ID, DATE_OCC
 from blotter.sources import incidents, read_csv, register_file_view, table_path, union_all
 from blotter.schemas import EXPORTS
 
-MONTH_ORDER = [F.col("incident_count").desc(), F.col("month").asc()]
+
+def month_order() -> list:
+    """Months ranked by incident count, largest first, ties by month number."""
+    return [F.col("incident_count").desc(), F.col("month").asc()]
 
 
 def monthly_counts(df: DataFrame) -> DataFrame:
@@ -31,7 +34,7 @@ def monthly_counts(df: DataFrame) -> DataFrame:
 
 def busiest_months(df: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` months with the most rows in each year (ties by month)."""
-    ranked = top_n_per_group(monthly_counts(df), ["year"], MONTH_ORDER, n)
+    ranked = top_n_per_group(monthly_counts(df), ["year"], month_order(), n)
     return ranked.select("year", "month", "incident_count", F.col("ranking").cast("int").alias("ranking"))
 
 
@@ -47,7 +50,7 @@ def busiest_months_per_year(spark: SparkSession, tables_dir: str, n: int = 3) ->
 
 def month_ranks_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every month of every year, numbered by incident count within its year."""
-    ranked = number_rows(monthly_counts(incidents(spark, tables_dir)), ["year"], MONTH_ORDER)
+    ranked = number_rows(monthly_counts(incidents(spark, tables_dir)), ["year"], month_order())
     return ranked.select("year", "month", "incident_count", F.col("ranking").cast("int").alias("ranking"))
 
 
@@ -60,7 +63,7 @@ def busiest_months_per_division(spark: SparkSession, tables_dir: str, n: int = 3
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
     )
-    ranked = top_n_per_group(counts, ["area_id", "year"], MONTH_ORDER, n)
+    ranked = top_n_per_group(counts, ["area_id", "year"], month_order(), n)
     return ranked.select("area_id", "year", "month", "incident_count", F.col("ranking").cast("int").alias("ranking"))
 
 
