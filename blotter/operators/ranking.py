@@ -87,9 +87,34 @@ def extremes_per_group(
     rank_name: str = "area_rank",
     labels: tuple[str, str] = ("highest", "lowest"),
 ) -> DataFrame:
-    """``extremes`` within each group of ``partition_by``."""
+    """Keep the rows of the ``k`` highest and ``k`` lowest keys of each group.
+
+    A key is the pair (``by``, ``tie_break``); several rows may share a key
+    (say one row per ZIP code and descent) and all of them are kept, tagged
+    with the end and the key's rank 1..k at that end.  A key can be at both
+    ends, and then its rows appear twice.  Rows whose ``by`` is NULL are at
+    neither end.
+
+    Both rankings are ``dense_rank`` windows over the same sorted group, and
+    the tags are exploded in the same pass, so the input is computed once.
+    Each group of ``partition_by`` is sorted in one task: use it where a
+    group is bounded (for instance by the size of a fixed dimension table);
+    ``extremes`` is the top-k form for unbounded inputs.
+    """
     known = df.where(F.col(by).isNotNull())
     ties = [F.col(c).asc() for c in tie_break]
-    high = top_n_per_group(known, partition_by, [F.col(by).desc(), *ties], k, rank_name)
-    low = top_n_per_group(known, partition_by, [F.col(by).asc(), *ties], k, rank_name)
-    return high.withColumn(end_name, F.lit(labels[0])).unionByName(low.withColumn(end_name, F.lit(labels[1])))
+    part = Window.partitionBy(*partition_by) if partition_by else Window.partitionBy()
+    high = F.dense_rank().over(part.orderBy(F.col(by).desc(), *ties))
+    low = F.dense_rank().over(part.orderBy(F.col(by).asc(), *ties))
+    ranked = known.withColumns({"_high": high, "_low": low})
+    tags = F.array(
+        F.when(F.col("_high") <= k, F.struct(F.lit(labels[0]).alias("end"), F.col("_high").alias("rank"))),
+        F.when(F.col("_low") <= k, F.struct(F.lit(labels[1]).alias("end"), F.col("_low").alias("rank"))),
+    )
+    kept = ranked.where((F.col("_high") <= k) | (F.col("_low") <= k))
+    exploded = kept.select("*", F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("_tag"))
+    return exploded.select(
+        *[c for c in df.columns],
+        F.col("_tag.end").alias(end_name),
+        F.col("_tag.rank").cast("int").alias(rank_name),
+    )

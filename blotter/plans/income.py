@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import descent_label, is_known, parse_amount, year_range
-from blotter.operators import count_by, extremes, extremes_per_group, join_tables, one_per_key
+from blotter.operators import count_by, extremes_per_group, join_tables, one_per_key
 from blotter.plans.common import with_occurrence
 from blotter.plans.sqlparts import (
     ALL_INCIDENTS,
@@ -127,15 +127,8 @@ def descent_by_zip_2015(spark: SparkSession, tables_dir: str, year: int = 2015)
 def income_extreme_areas(spark: SparkSession, tables_dir: str, year: int = 2015, k: int = 3) -> DataFrame:
     """The ``k`` highest- and lowest-income ZIP codes with incidents of the year."""
     totals = zip_incident_counts_2015(spark, tables_dir, year)
-    ends = extremes(totals, "median_income", ["zip_code"], k)
-    return ends.select(
-        "income_end",
-        F.col("area_rank").cast("int").alias("area_rank"),
-        "zip_code",
-        "community",
-        "median_income",
-        "incident_count",
-    )
+    ends = extremes_per_group(totals, [], "median_income", ["zip_code"], k)
+    return ends.select("income_end", "area_rank", "zip_code", "community", "median_income", "incident_count")
 
 
 def descent_by_income_extremes(
@@ -151,14 +144,17 @@ def descent_by_income_extremes(
     qualifying incident is never picked.  Counts are kept per picked area,
     not pooled per end.  ``strategy`` selects the physical strategy of both
     the point-to-ZIP and the ZIP-to-income join; it never changes the rows.
+
+    The ranking runs over the per-(ZIP code, descent) counts, which hold at
+    most one row per listed ZIP code and descent code whatever the number of
+    incidents, so the whole job is one pass: one scan of each table, no
+    re-computation for the two ends.
     """
     per_code = descent_counts_by_zip(spark, tables_dir, year, strategy)
-    totals = per_code.groupBy("zip_code", "community", "median_income").agg(F.sum("victim_count").alias("n"))
-    ends = extremes(totals, "median_income", ["zip_code"], k).select("income_end", "area_rank", "zip_code")
-    picked = per_code.join(F.broadcast(ends), "zip_code")
+    picked = extremes_per_group(per_code, [], "median_income", ["zip_code"], k)
     return picked.select(
         "income_end",
-        F.col("area_rank").cast("int").alias("area_rank"),
+        "area_rank",
         "zip_code",
         "community",
         "median_income",
@@ -195,15 +191,11 @@ def descent_by_income_extremes_nested_loop(spark: SparkSession, tables_dir: str)
 def descent_by_income_extremes_by_year(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """``descent_by_income_extremes`` for every year with readable dates in the older export."""
     per_code = descent_counts_by_zip(spark, tables_dir, None)
-    totals = per_code.groupBy("year", "zip_code", "median_income").agg(F.sum("victim_count").alias("n"))
-    ends = extremes_per_group(totals, ["year"], "median_income", ["zip_code"], k).select(
-        "year", "income_end", "area_rank", "zip_code"
-    )
-    picked = per_code.join(ends, ["year", "zip_code"])
+    picked = extremes_per_group(per_code, ["year"], "median_income", ["zip_code"], k)
     return picked.select(
         "year",
         "income_end",
-        F.col("area_rank").cast("int").alias("area_rank"),
+        "area_rank",
         "zip_code",
         "median_income",
         descent_label("vict_descent").alias("descent"),
