@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import descent_label, is_known, parse_amount, year_range
-from blotter.operators import count_by, extremes_per_group, join_tables, one_per_key
+from blotter.operators import count_by, extremes_per_group, join_tables, one_per_key, sized_broadcast
 from blotter.plans.common import with_occurrence
 from blotter.plans.sqlparts import (
     ALL_INCIDENTS,
@@ -42,6 +42,11 @@ def parsed_incomes_of(inc: DataFrame) -> DataFrame:
     return one_per_key(parsed, ["zip_code"], ["community", "median_income"])
 
 
+def dimension(df: DataFrame, strategy: str) -> DataFrame:
+    """A dimension side: broadcast after a row-count check when the strategy is ``auto``."""
+    return sized_broadcast(df) if strategy == "auto" else df
+
+
 def zip_per_point(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reverse-geocoding table reduced to one ZIP code per coordinate pair."""
     return zip_per_point_of(geocodes(spark, tables_dir))
@@ -67,8 +72,10 @@ def incident_zip_income(spark: SparkSession, tables_dir: str, strategy: str = "a
     dimensions hold one row per key.
     """
     inc = incidents(spark, tables_dir).select("dr_no", "lat", "lon")
-    with_zip = join_tables(inc, zip_per_point(spark, tables_dir), ["lat", "lon"], "left", strategy)
-    out = join_tables(with_zip, parsed_incomes(spark, tables_dir), ["zip_code"], "left", strategy)
+    zips = dimension(zip_per_point(spark, tables_dir), strategy)
+    incs = dimension(parsed_incomes(spark, tables_dir), strategy)
+    with_zip = join_tables(inc, zips, ["lat", "lon"], "left", strategy)
+    out = join_tables(with_zip, incs, ["zip_code"], "left", strategy)
     return out.select("dr_no", "lat", "lon", "zip_code", "community", "median_income")
 
 
@@ -101,8 +108,8 @@ def descent_counts_by_zip(
     either are dropped) and summed per ZIP code.
     """
     points = count_by(descent_rows(spark, tables_dir, year), "year", "lat", "lon", "vict_descent", name="n")
-    zips = zip_per_point(spark, tables_dir).where(F.col("zip_code").isNotNull())
-    incs = parsed_incomes(spark, tables_dir).where(F.col("median_income").isNotNull())
+    zips = dimension(zip_per_point(spark, tables_dir).where(F.col("zip_code").isNotNull()), strategy)
+    incs = dimension(parsed_incomes(spark, tables_dir).where(F.col("median_income").isNotNull()), strategy)
     placed = join_tables(points, zips, ["lat", "lon"], "inner", strategy)
     priced = join_tables(placed, incs, ["zip_code"], "inner", strategy)
     return priced.groupBy("year", "zip_code", "community", "median_income", "vict_descent").agg(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import division_number, has_location, squeeze_spaces
-from blotter.operators import count_by, nearest_neighbour, top_n_per_group
+from blotter.operators import count_by, nearest_neighbour, sized_broadcast, top_n_per_group
 from blotter.plans.income import zip_per_point
 from blotter.plans.sqlparts import ALL_INCIDENTS, AREA_ID, LOCATED, ZIP_PER_POINT, haversine
 from blotter.sources import incidents
@@ -82,7 +82,7 @@ def nearest_geocode_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
         tie_break=["nearest_lat", "nearest_lon"],
         payload=["zip_code"],
     )
-    out = missing.join(nearest, ["lat", "lon"], "inner")
+    out = missing.join(sized_broadcast(nearest), ["lat", "lon"], "inner")
     return out.select("lat", "lon", "nearest_lat", "nearest_lon", "zip_code", "distance_km", "incident_count")
 
 

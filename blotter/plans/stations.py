@@ -166,7 +166,7 @@ def nearest_station_per_incident(spark: SparkSession, tables_dir: str) -> DataFr
     at that location.
     """
     located = incidents(spark, tables_dir).select("dr_no", "area", "lat", "lon").where(has_location("lat", "lon"))
-    nearest = _nearest_station_of_points(spark, tables_dir, located)
+    nearest = sized_broadcast(_nearest_station_of_points(spark, tables_dir, located))
     out = located.join(nearest, ["lat", "lon"], "inner")
     return out.select(
         "dr_no",
