@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from blotter.plans import dayparts, income, locations, months, offences, quality, stations
+from blotter.plans import dayparts, income, locations, months, offences, profiles, quality, stations
 from tests.conftest import canonical, duck
 
-MODULES = (months, dayparts, income, locations, offences, quality, stations)
+MODULES = (months, dayparts, income, locations, offences, profiles, quality, stations)
 
 
 def jobs_with_sql():
