@@ -72,9 +72,12 @@ def has_code_prefix(c: Column | str, prefix: str = "1") -> Column:
     """The code, read as text, starts with ``prefix`` (NULL is false).
 
     Weapon codes are matched this way, so ``1``, ``102`` and ``1000`` are all
-    firearm codes.
+    firearm codes.  Written as ``IS NOT NULL AND starts with`` (never NULL,
+    since false AND NULL is false) so that both parts reach a Parquet scan
+    as pushed filters.
     """
-    return F.coalesce(_col(c).cast("string").startswith(prefix), F.lit(False))
+    text = _col(c).cast("string")
+    return text.isNotNull() & text.startswith(prefix)
 
 
 def is_firearm(weapon_code: Column | str = "weapon_used_cd") -> Column:
@@ -83,9 +86,13 @@ def is_firearm(weapon_code: Column | str = "weapon_used_cd") -> Column:
 
 
 def has_location(lat: Column | str = "lat", lon: Column | str = "lon") -> Column:
-    """Both coordinates are present and neither is 0 (0 means "no location")."""
+    """Both coordinates are present and neither is 0 (0 means "no location").
+
+    A plain conjunction: it is never NULL (false AND NULL is false) and each
+    part reaches a Parquet scan as a pushed filter.
+    """
     la, lo = _col(lat), _col(lon)
-    return F.coalesce(la.isNotNull() & lo.isNotNull() & (la != 0) & (lo != 0), F.lit(False))
+    return la.isNotNull() & lo.isNotNull() & (la != 0) & (lo != 0)
 
 
 def division_number(area: Column | str = "area") -> Column:
