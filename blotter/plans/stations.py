@@ -154,7 +154,7 @@ def _nearest_station_of_points(spark: SparkSession, tables_dir: str, located: Da
         st,
         candidate_coords=("station_lat", "station_lon"),
         tie_break=["prec"],
-        min_cell_deg=0.08,
+        min_cell_deg=0.3,
     ).withColumnRenamed("prec", "nearest_prec")
 
 

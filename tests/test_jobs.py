@@ -143,3 +143,36 @@ def test_quarantine_and_readable_rows_make_up_the_input(spark, odd_dir):
     bad = quality.quarantine_bad_dates(spark, odd_dir).count()
     readable = months.monthly_incident_counts(spark, odd_dir).where("year IS NOT NULL").groupBy().sum("incident_count").first()[0]
     assert bad + readable == total
+
+
+@pytest.mark.parametrize("job, sql", jobs_with_sql())
+def test_no_job_runs_python_per_row(spark, sf001, job, sql):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "PythonUDF" not in plan and "EvalPython" not in plan and "PythonRunner" not in plan
+
+
+@pytest.fixture(scope="module")
+def reshuffled_tables(spark, data_root, tmp_path_factory):
+    """The odd tables rewritten as many small files in a different row order."""
+    out = str(tmp_path_factory.mktemp("reshuffled"))
+    for name in ("incidents_2010_2019", "incidents_2020_on", "geocodes", "incomes", "stations"):
+        df = spark.read.parquet(f"{data_root}/odd/{name}.parquet")
+        df.repartition(7).write.parquet(f"{out}/{name}.parquet")
+    return out
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        months.busiest_months_per_year,
+        dayparts.street_incidents_by_day_part,
+        income.descent_by_income_extremes,
+        income.incidents_by_income_quintile,
+        stations.station_distance_by_division,
+        stations.nearest_station_per_incident,
+        locations.nearest_geocode_zip,
+        quality.duplicate_report_numbers,
+    ],
+)
+def test_results_do_not_depend_on_file_layout(spark, odd_dir, reshuffled_tables, job):
+    assert canonical(job(spark, reshuffled_tables).collect()) == canonical(job(spark, odd_dir).collect())
