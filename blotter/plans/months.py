@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from blotter.operators import count_by, number_rows, top_n_per_group
 from blotter.plans.common import with_area_id, with_occurrence
 from blotter.plans.sqlparts import AREA_ID, DATE_OCC
-from blotter.sources import incidents, read_csv, register_file_view, table_path, union_all
+from blotter.sources import conform, incidents, read_csv, register_file_view, table_path, union_all
 from blotter.schemas import EXPORTS
 
 
@@ -71,10 +71,11 @@ def busiest_months_from_csv(spark: SparkSession, csv_paths: Sequence[str], n: in
     """Busiest months read from headered CSV exports with inferred types.
 
     Each export is read by header with inferred column types and the exports
-    are appended by column position, as the period files share one layout.
+    are appended by column position, as the period files share one layout;
+    headers are then matched trimmed and case-insensitively.
     """
     frames = [read_csv(spark, path, infer=True) for path in csv_paths]
-    return busiest_months(union_all(frames), n)
+    return busiest_months(conform(union_all(frames)), n)
 
 
 # The busiest-months answer as one Spark SQL statement over the export views.

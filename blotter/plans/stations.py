@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from blotter.functions import division_number, has_location, haversine_km, is_firearm
 from blotter.operators import join_tables, lookup, nearest_neighbour, one_per_key, sized_broadcast
 from blotter.plans.sqlparts import ALL_INCIDENTS, AREA_ID, FIREARM, LOCATED, haversine
-from blotter.sources import incidents, read_csv, stations, union_all
+from blotter.sources import conform, incidents, read_csv, stations, union_all
 
 STATION_ROWS_BOUND = 100_000
 
@@ -99,7 +99,7 @@ def station_distance_from_csv(spark: SparkSession, export_paths: Sequence[str],
 
     Numbers are converted after reading; text that is not a number is NULL.
     """
-    exports = union_all(read_csv(spark, p, infer=False) for p in export_paths)
+    exports = conform(union_all(read_csv(spark, p, infer=False) for p in export_paths))
     rows = exports.select(
         "area",
         "area_name",
@@ -107,7 +107,7 @@ def station_distance_from_csv(spark: SparkSession, export_paths: Sequence[str],
         F.col("lat").try_cast("double").alias("lat"),
         F.col("lon").try_cast("double").alias("lon"),
     )
-    st = read_csv(spark, stations_path, infer=False).select(
+    st = conform(read_csv(spark, stations_path, infer=False)).select(
         F.col("x").try_cast("double").alias("x"),
         F.col("y").try_cast("double").alias("y"),
         F.col("fid").try_cast("int").alias("fid"),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.schemas import EXPORT_NAMES, EXPORTS, NEWER_EXPORT, OLDER_EXPORT
+from blotter.sources.files import conform
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -30,9 +31,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_export(spark: SparkSession, tables_dir: str, name: str, with_source: bool = False) -> DataFrame:
     """One period export with its 28 columns in export order.
 
-    With ``with_source`` the table name is prepended as a ``source`` column.
+    Headers are matched trimmed and case-insensitively (``'AREA '`` is
+    ``area``, ``'DATE OCC'`` is ``date_occ``).  With ``with_source`` the
+    table name is prepended as a ``source`` column.
     """
-    df = read_table(spark, tables_dir, name).select(*EXPORT_NAMES)
+    df = conform(read_table(spark, tables_dir, name)).select(*EXPORT_NAMES)
     if with_source:
         df = df.select(F.lit(name).alias("source"), *EXPORT_NAMES)
     return df

@@ -159,3 +159,26 @@ def test_year_partitions_are_pruned(spark, csv_exports, scratch):
     files = {r.f for r in one.select(F.input_file_name().alias("f")).distinct().collect()}
     assert files and all("year=2015" in f for f in files)
     assert one.count() == df.where("year = 2015").count()
+
+
+def test_exports_with_raw_headers_are_conformed(spark, scratch):
+    # Made-up rows under headers spelled the way raw city exports spell them.
+    raw = [
+        "DR_NO,Date Rptd,DATE OCC,TIME OCC,AREA ,AREA NAME,Rpt Dist No,Part 1-2,Crm Cd,Crm Cd Desc,Mocodes,"
+        "Vict Age,Vict Sex,Vict Descent,Premis Cd,Premis Desc,Weapon Used Cd,Weapon Desc,Status,Status Desc,"
+        "Crm Cd 1,Crm Cd 2,Crm Cd 3,Crm Cd 4,LOCATION,Cross Street,LAT,LON",
+        '1,01/02/2015 12:00:00 AM,01/01/2015 12:00:00 AM,1200,07,North,701,1,510,"THEFT, PETTY",0344,30,M,W,101,STREET,102,GUN,IC,Open,510,,,,1 MAIN ST,,34.1,-118.2',
+        '2,01/03/2015 12:00:00 AM,01/02/2015 12:00:00 AM,0830,07,North,701,1,510,"THEFT, PETTY",0344,30,F,H,101,STREET,,,IC,Open,510,,,,1 MAIN ST,,34.1,-118.2',
+    ]
+    path = f"{scratch}/raw.csv"
+    write_text(path, raw)
+    got = months.busiest_months_from_csv(spark, [path, path]).collect()
+    assert sorted((r.year, r.month, r.incident_count) for r in got) == [(2015, 1, 4)]
+    tables = f"{scratch}/tables"
+    raw_df = read_csv(spark, path, infer=True)
+    for name in ("incidents_2010_2019", "incidents_2020_on"):
+        raw_df.write.parquet(f"{tables}/{name}.parquet")
+    from blotter.plans.quality import conform_incidents
+
+    rows = conform_incidents(spark, tables).collect()
+    assert len(rows) == 4 and {r.area_id for r in rows} == {7} and {r.premise for r in rows} == {"STREET"}
