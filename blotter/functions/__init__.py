@@ -11,7 +11,7 @@ from blotter.functions.codes import (
     is_firearm,
     is_known,
 )
-from blotter.functions.dates import EXPORT_TIMESTAMP_PATTERN, parse_export_date, year_range
+from blotter.functions.dates import EXPORT_TIMESTAMP_PATTERN, parse_date, parse_export_date, year_range
 from blotter.functions.geo import EARTH_RADIUS_KM, haversine_km
 from blotter.functions.text import parse_amount, split_codes, squeeze_spaces
 from blotter.functions.timeofday import DAY_PARTS, NIGHT, bucketize, day_part, is_clock_time
@@ -35,6 +35,7 @@ __all__ = [
     "is_firearm",
     "is_known",
     "parse_amount",
+    "parse_date",
     "parse_export_date",
     "split_codes",
     "squeeze_spaces",

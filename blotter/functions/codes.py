@@ -59,10 +59,16 @@ def descent_label(c: Column | str) -> Column:
     return code_label(c, DESCENT_NAMES, UNLISTED_NAME)
 
 
-def is_known(c: Column | str, sentinels: Sequence[str] = ()) -> Column:
-    """Neither NULL nor one of the codes that mean "unknown"."""
+def is_known(c: Column | str, sentinels: Sequence[str] = (), reject_blank: bool = False) -> Column:
+    """Neither NULL nor one of the codes that mean "unknown".
+
+    With ``reject_blank`` a value that is empty after trimming spaces is
+    unknown too.
+    """
     code = _col(c)
     cond = code.isNotNull()
+    if reject_blank:
+        cond = cond & (F.trim(code.cast("string")) != "")
     if sentinels:
         cond = cond & ~code.isin(*sentinels)
     return cond

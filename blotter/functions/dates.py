@@ -20,6 +20,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parse_date(c: Column | str, pattern: str = "MM/dd/yyyy hh:mm:ss a") -> Column:
+    """The date of a timestamp text in ``pattern``, NULL when it does not parse."""
+    return F.try_to_date(_col(c), pattern)
+
+
 def parse_export_date(c: Column | str) -> Column:
     """The calendar day of an export timestamp, or NULL when it is unreadable.
 

@@ -10,6 +10,7 @@ from blotter.operators.joins import (
 )
 from blotter.operators.nearest import nearest_neighbour
 from blotter.operators.ranking import (
+    bottom_k,
     extremes,
     extremes_per_group,
     number_rows,
@@ -19,6 +20,7 @@ from blotter.operators.ranking import (
 
 __all__ = [
     "STRATEGY_HINTS",
+    "bottom_k",
     "count_by",
     "extremes",
     "extremes_per_group",

@@ -11,9 +11,10 @@ The strategy is a hint on the right side and never changes the rows:
   Spark honours it for inner joins only.
 
 ``sized_broadcast`` is how jobs broadcast in production: a side is broadcast
-only after counting that it holds at most a given number of rows; otherwise
-the join stays a shuffle join that adaptive execution can split when a key
-is skewed.
+only after counting that it holds at most a given number of rows, and that
+those rows at the width of its schema stay under a byte bound; otherwise the
+join stays a shuffle join that adaptive execution can split when a key is
+skewed.
 """
 
 from __future__ import annotations
@@ -32,8 +33,10 @@ STRATEGY_HINTS: dict[str, str | None] = {
     "shuffle_replicate_nl": "shuffle_replicate_nl",
 }
 
-# Dimensions up to this many rows are broadcast by ``sized_broadcast``.
+# Dimensions up to this many rows, and up to this many bytes by the width of
+# their schema, are broadcast by ``sized_broadcast``.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def with_strategy(df: DataFrame, strategy: str) -> DataFrame:
@@ -44,15 +47,21 @@ def with_strategy(df: DataFrame, strategy: str) -> DataFrame:
     return df if hint is None else df.hint(hint)
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows.
+def sized_broadcast(
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> DataFrame:
+    """``df`` marked for broadcast if it is proven small, else unchanged.
 
-    The check counts at most ``max_rows + 1`` rows, so it is cheap for a big
-    side too.  A side over the bound is returned unchanged and joins by
-    shuffle.
+    The side is counted (at most ``max_rows + 1`` rows, so the check is
+    cheap for a big side too) and its size estimated as rows times the
+    width Spark assigns to its schema; it is broadcast only when both are
+    within bounds.  A side over either bound joins by shuffle.
     """
     n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    width = df._jdf.schema().defaultSize()
+    return F.broadcast(df) if n <= max_rows and n * width <= max_bytes else df
 
 
 def join_tables(

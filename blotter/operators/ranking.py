@@ -49,6 +49,11 @@ def top_k(df: DataFrame, order_by: Sequence[Column | str], k: int) -> DataFrame:
     return df.orderBy(*_cols(order_by)).limit(k)
 
 
+def bottom_k(df: DataFrame, by: str, tie_break: Sequence[str], k: int) -> DataFrame:
+    """The ``k`` rows with the lowest ``by`` (ties by ``tie_break``); NULLs come last."""
+    return top_k(df, [F.col(by).asc_nulls_last(), *[F.col(c).asc() for c in tie_break]], k)
+
+
 def extremes(
     df: DataFrame,
     by: str,

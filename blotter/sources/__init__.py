@@ -8,6 +8,7 @@ from blotter.sources.files import (
     parse_delimited,
     read_csv,
     read_lines,
+    read_parquet,
     register_file_view,
     register_views,
     write_parquet,
@@ -39,6 +40,7 @@ __all__ = [
     "read_csv",
     "read_export",
     "read_lines",
+    "read_parquet",
     "read_table",
     "register_file_view",
     "register_views",

@@ -39,6 +39,11 @@ def read_csv(
     return reader.csv(list(paths) if not isinstance(paths, str) else paths)
 
 
+def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read one or more Parquet datasets; the schema comes from the files."""
+    return spark.read.parquet(*paths)
+
+
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per text line in column ``value``, header lines included."""
     return spark.read.text(list(paths) if not isinstance(paths, str) else paths)
