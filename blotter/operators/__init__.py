@@ -5,6 +5,7 @@ from blotter.operators.joins import (
     STRATEGY_HINTS,
     join_tables,
     lookup,
+    row_bytes,
     sized_broadcast,
     with_strategy,
 )
@@ -30,6 +31,7 @@ __all__ = [
     "nearest_neighbour",
     "number_rows",
     "one_per_key",
+    "row_bytes",
     "sized_broadcast",
     "top_k",
     "top_n_per_group",

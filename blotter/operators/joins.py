@@ -12,9 +12,8 @@ The strategy is a hint on the right side and never changes the rows:
 
 ``sized_broadcast`` is how jobs broadcast in production: a side is broadcast
 only after counting that it holds at most a given number of rows, and that
-those rows at the width of its schema stay under a byte bound; otherwise the
-join stays a shuffle join that adaptive execution can split when a key is
-skewed.
+the bytes of those rows stay under a bound; otherwise the join stays a
+shuffle join that adaptive execution can split when a key is skewed.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 STRATEGY_HINTS: dict[str, str | None] = {
     "auto": None,
@@ -33,8 +33,8 @@ STRATEGY_HINTS: dict[str, str | None] = {
     "shuffle_replicate_nl": "shuffle_replicate_nl",
 }
 
-# Dimensions up to this many rows, and up to this many bytes by the width of
-# their schema, are broadcast by ``sized_broadcast``.
+# Dimensions up to this many rows, and up to this many bytes of measured row
+# size, are broadcast by ``sized_broadcast``.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
@@ -54,14 +54,31 @@ def sized_broadcast(
 ) -> DataFrame:
     """``df`` marked for broadcast if it is proven small, else unchanged.
 
-    The side is counted (at most ``max_rows + 1`` rows, so the check is
-    cheap for a big side too) and its size estimated as rows times the
-    width Spark assigns to its schema; it is broadcast only when both are
-    within bounds.  A side over either bound joins by shuffle.
+    One bounded aggregate over at most ``max_rows + 1`` rows (so the check
+    stays cheap for a big side) counts them and sums their size: the byte
+    length of every text and binary value, and eight bytes for every other
+    value.  The side is broadcast only when both are within bounds; a side
+    over either bound joins by shuffle.
     """
-    n = df.limit(max_rows + 1).count()
-    width = df._jdf.schema().defaultSize()
-    return F.broadcast(df) if n <= max_rows and n * width <= max_bytes else df
+    n, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(row_bytes(df))).first()
+    return F.broadcast(df) if n <= max_rows and (size or 0) <= max_bytes else df
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """The approximate in-memory size of a row of ``df``, in bytes."""
+    terms = [F.lit(0)]
+    for field in df.schema.fields:
+        value = df[field.name]
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            terms.append(F.coalesce(F.octet_length(value), F.lit(0)))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            terms.append(F.coalesce(F.octet_length(F.to_json(value)), F.lit(0)))
+        else:
+            terms.append(F.lit(8))
+    total = terms[0]
+    for term in terms[1:]:
+        total = total + term
+    return total.cast("bigint")
 
 
 def join_tables(

@@ -13,6 +13,7 @@ from blotter.operators import (
     lookup,
     nearest_neighbour,
     one_per_key,
+    row_bytes,
     sized_broadcast,
     top_n_per_group,
 )
@@ -83,6 +84,26 @@ def test_sized_broadcast_only_below_the_bound(spark, dim):
         spark.conf.unset("spark.sql.adaptive.enabled")
 
 
+def test_sized_broadcast_measures_text_bytes(spark):
+    wide = spark.createDataFrame([(1, "x" * 1000), (2, None)], "k int, note string")
+    facts = spark.range(5).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        # 1000 text bytes plus 8 per integer: over a 1000-byte bound, under a 2000-byte one.
+        assert "BroadcastHashJoin" not in plan_of(facts.join(sized_broadcast(wide, 10, 1000), "k"))
+        assert "BroadcastHashJoin" in plan_of(facts.join(sized_broadcast(wide, 10, 2000), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_row_bytes_counts_text_and_fixed_values(spark):
+    df = spark.createDataFrame([(1, "abc", ["a", "b"]), (2, None, None)], "k int, s string, a array<string>")
+    sizes = [r[0] for r in df.select(row_bytes(df)).orderBy("k").collect()]
+    assert sizes == [8 + 3 + len('["a","b"]'), 8]
+
+
 def test_lookup_drops_keeps_or_fails_on_missing_keys(spark, facts, dim):
     keyed = facts.withColumn("area_id", F.col("area").cast("int"))
     assert lookup(keyed, dim, {"area_id": "prec"}, "drop").count() == 3
