@@ -3,9 +3,9 @@
 For every query point the candidate with the smallest great-circle distance
 is found without comparing every query with every candidate:
 
-1. Level ``k`` cuts the globe into square cells of ``360 / 2**(13 - k)``
-   degrees.  Each query is copied into the 3 x 3 block of cells around its
-   own cell and equi-joined with the candidates of those cells, so only
+1. Level ``k`` cuts the globe into square cells of ``360 / 2**(22 - k)``
+   degrees (from about 10 m at level 0 to half the globe at the top).
+   Each query is copied into the 3 x 3 block of cells around its own cell and equi-joined with the candidates of those cells, so only
    nearby pairs are ever formed; the best candidate per query is kept with a
    ``min`` over a (distance, tie-breakers, payload) struct.
 2. Any candidate outside the block is at least
@@ -14,11 +14,17 @@ is found without comparing every query with every candidate:
    query whose best distance is below that bound is final.
 3. The other queries go on to the next level, whose cells are twice as
    large.  At the top level the block covers the whole globe, so every query
-   ends with its exact answer after at most 13 levels; longitudes wrap
-   around, so the antimeridian needs no special case.
+   ends with its exact answer; longitudes wrap around, so the antimeridian
+   needs no special case.
 
-Each level's queries are checkpointed to the session's shared folder,
-which cuts the lineage between levels.
+The first level is the caller's cell size, or else a cell about twice the
+average spacing of the candidates, read from one aggregate over them.
+Dense candidates thus start in small cells and sparse ones in large cells;
+the answer is exact either way, only the cost differs.
+
+The candidates are checkpointed once and each level's queries after it,
+to the session's shared folder: no level re-derives its inputs, and the
+lineage is cut between levels.
 """
 
 from __future__ import annotations
@@ -32,8 +38,10 @@ from pyspark.sql import functions as F
 from blotter.functions.geo import EARTH_RADIUS_KM, haversine_km
 from blotter.session import shared_dir
 
-TOP_LEVEL = 12
+TOP_LEVEL = 21
 _FINEST_DIVISIONS = 2 ** (TOP_LEVEL + 1)
+# Without a given cell size, the search starts at cells this many average candidate spacings wide.
+START_SPACINGS = 2.0
 
 
 def cell_degrees(level: int) -> float:
@@ -48,6 +56,26 @@ def start_level(min_cell_deg: float) -> int:
     return TOP_LEVEL
 
 
+def dense_start_level(candidates: DataFrame, lat: str, lon: str, spacings: float = START_SPACINGS) -> int:
+    """The level whose cells span about ``spacings`` average candidate spacings.
+
+    The spacing is the square root of the area of the candidates' central
+    extent (5th to 95th percentile of latitude and of longitude, so stray
+    points do not widen it) per candidate.  One aggregate returns the count
+    and the four percentiles; only that row reaches the driver.
+    """
+    n, lats, lons = candidates.agg(
+        F.count(F.lit(1)),
+        F.percentile_approx(F.col(lat), [0.05, 0.95]),
+        F.percentile_approx(F.col(lon), [0.05, 0.95]),
+    ).first()
+    if not n:
+        return TOP_LEVEL
+    height, width = lats[1] - lats[0], lons[1] - lons[0]
+    spacing = math.sqrt(height * width / n) if height > 0 and width > 0 else max(height, width) / n
+    return start_level(spacings * spacing)
+
+
 def _lower_bound_km(lat_deg, g_deg: float, radius: float):
     """Smallest distance from the query to any point outside its cell block."""
     g = math.radians(g_deg)
@@ -66,7 +94,7 @@ def nearest_neighbour(
     candidate_coords: tuple[str, str] = ("lat", "lon"),
     tie_break: Sequence[str] = (),
     payload: Sequence[str] = (),
-    min_cell_deg: float = 0.04,
+    min_cell_deg: float | None = None,
     radius: float = EARTH_RADIUS_KM,
     distance_name: str = "distance_km",
 ) -> DataFrame:
@@ -78,15 +106,18 @@ def nearest_neighbour(
     and ``payload`` columns (NULL when there are no candidates at all).
     Equal distances are resolved by ``tie_break`` ascending.  Candidate
     coordinate columns are returned under their own names when listed in
-    ``tie_break`` or ``payload``.
+    ``tie_break`` or ``payload``.  ``min_cell_deg`` sets the first cell
+    size; without it the size follows the candidates' density.
     """
     qlat, qlon = query_coords
     clat, clon = candidate_coords
     carried = list(dict.fromkeys([*tie_break, *payload]))
     shared_dir(queries.sparkSession)
 
-    cand = candidates.where(F.col(clat).isNotNull() & F.col(clon).isNotNull()).select(
-        F.col(clat).alias("_clat"), F.col(clon).alias("_clon"), *[F.col(c).alias(f"_c_{c}") for c in carried]
+    cand = (
+        candidates.where(F.col(clat).isNotNull() & F.col(clon).isNotNull())
+        .select(F.col(clat).alias("_clat"), F.col(clon).alias("_clon"), *[F.col(c).alias(f"_c_{c}") for c in carried])
+        .checkpoint()
     )
     remaining = (
         queries.where(F.col(qlat).isNotNull() & F.col(qlon).isNotNull())
@@ -97,7 +128,10 @@ def nearest_neighbour(
     best_fields = ["_d", *[f"_c_{c}" for c in tie_break], *[f"_c_{c}" for c in carried if c not in tie_break]]
     offsets = F.array(F.lit(-1), F.lit(0), F.lit(1))
     finished: list[DataFrame] = []
-    level = start_level(min_cell_deg)
+    if min_cell_deg is None:
+        level = dense_start_level(cand, "_clat", "_clon")
+    else:
+        level = start_level(min_cell_deg)
     while True:
         g = cell_degrees(level)
         ncols = _FINEST_DIVISIONS >> level

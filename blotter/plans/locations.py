@@ -71,7 +71,7 @@ def nearest_geocode_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
     is the exact grid search of ``blotter.operators.nearest``, over points
     that have a ZIP code.
     """
-    missing = ungeocoded_points(spark, tables_dir)
+    missing = ungeocoded_points(spark, tables_dir).checkpoint()
     candidates = zip_per_point(spark, tables_dir).where(F.col("zip_code").isNotNull()).select(
         F.col("lat").alias("nearest_lat"), F.col("lon").alias("nearest_lon"), "zip_code"
     )

@@ -189,3 +189,34 @@ def test_nearest_neighbour_without_candidates_is_null(spark):
     c = spark.createDataFrame([], "clat double, clon double, cid int")
     got = nearest_neighbour(q, c, candidate_coords=("clat", "clon"), tie_break=["cid"]).collect()
     assert [(r.lat, r.distance_km, r.cid) for r in got] == [(1.0, None, None)]
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_nearest_neighbour_density_start_equals_brute_force(spark, seed):
+    rnd = random.Random(seed)
+    # A dense cluster, a sparse spread and repeated candidate points.
+    cands = [(rnd.uniform(34.0, 34.05), rnd.uniform(-118.3, -118.25), i) for i in range(60)]
+    cands += [(rnd.uniform(-60.0, 60.0), rnd.uniform(-180.0, 180.0), 100 + i) for i in range(15)]
+    cands += [(34.02, -118.27, 200), (34.02, -118.27, 201)]
+    queries = [(rnd.uniform(33.9, 34.2), rnd.uniform(-118.4, -118.1)) for _ in range(80)]
+    queries += [(rnd.uniform(-80.0, 80.0), rnd.uniform(-180.0, 180.0)) for _ in range(20)]
+    q = spark.createDataFrame(queries, "lat double, lon double")
+    c = spark.createDataFrame(cands, "clat double, clon double, cid int")
+    got = nearest_neighbour(q, c, candidate_coords=("clat", "clon"), tie_break=["cid"])
+    got = {(r.lat, r.lon): (round(r.distance_km, 9), r.cid) for r in got.collect()}
+    assert got == brute_nearest(queries, cands)
+
+
+def test_density_start_level_follows_candidate_spacing(spark):
+    from blotter.operators.nearest import cell_degrees, dense_start_level
+
+    dense = spark.createDataFrame(
+        [(34.0 + i * 0.001, -118.0 + j * 0.001) for i in range(20) for j in range(20)], "lat double, lon double"
+    )
+    sparse = spark.createDataFrame(
+        [(-40.0 + i * 4.0, -80.0 + j * 8.0) for i in range(20) for j in range(20)], "lat double, lon double"
+    )
+    dense_level = dense_start_level(dense, "lat", "lon")
+    sparse_level = dense_start_level(sparse, "lat", "lon")
+    assert 0.002 <= cell_degrees(dense_level) < 0.008
+    assert cell_degrees(sparse_level) >= 8.0
