@@ -5,8 +5,9 @@ is found without comparing every query with every candidate:
 
 1. Level ``k`` cuts the globe into square cells of ``360 / 2**(22 - k)``
    degrees (from about 10 m at level 0 to half the globe at the top).
-   Each query is copied into the 3 x 3 block of cells around its own cell and equi-joined with the candidates of those cells, so only
-   nearby pairs are ever formed; the best candidate per query is kept with a
+   Each query is copied into the 3 x 3 block of cells around its own cell
+   and equi-joined with the candidates of those cells, so only nearby
+   pairs are ever formed; the best candidate per query is kept with a
    ``min`` over a (distance, tie-breakers, payload) struct.
 2. Any candidate outside the block is at least
    ``min(R * g, 2 R asin(sqrt(cos phi * cos(|phi| + g)) * sin(g / 2)))``
