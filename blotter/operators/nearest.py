@@ -23,9 +23,11 @@ average spacing of the candidates, read from one aggregate over them.
 Dense candidates thus start in small cells and sparse ones in large cells;
 the answer is exact either way, only the cost differs.
 
-The candidates are checkpointed once and each level's queries after it,
-to the session's shared folder: no level re-derives its inputs, and the
-lineage is cut between levels.
+Candidates are reduced to one row per point (the one that wins the
+tie-break), so a point shared by many candidate rows costs one row.  They
+are checkpointed once and each level's queries after it, to the session's
+shared folder: no level re-derives its inputs, and the lineage is cut
+between levels.
 """
 
 from __future__ import annotations
@@ -70,10 +72,12 @@ def dense_start_level(candidates: DataFrame, lat: str, lon: str, spacings: float
         F.percentile_approx(F.col(lat), [0.05, 0.95]),
         F.percentile_approx(F.col(lon), [0.05, 0.95]),
     ).first()
-    if not n:
+    height, width = (lats[1] - lats[0], lons[1] - lons[0]) if n else (0.0, 0.0)
+    spacing = math.sqrt(height * width / n) if height > 0 and width > 0 else max(height, width) / max(n, 1)
+    if spacing <= 0:
+        # No spread: no candidates, or so few distinct points that one block of the top level
+        # compares every query with all of them at once.
         return TOP_LEVEL
-    height, width = lats[1] - lats[0], lons[1] - lons[0]
-    spacing = math.sqrt(height * width / n) if height > 0 and width > 0 else max(height, width) / n
     return start_level(spacings * spacing)
 
 
@@ -115,11 +119,19 @@ def nearest_neighbour(
     carried = list(dict.fromkeys([*tie_break, *payload]))
     shared_dir(queries.sparkSession)
 
-    cand = (
-        candidates.where(F.col(clat).isNotNull() & F.col(clon).isNotNull())
-        .select(F.col(clat).alias("_clat"), F.col(clon).alias("_clon"), *[F.col(c).alias(f"_c_{c}") for c in carried])
-        .checkpoint()
+    cand = candidates.where(F.col(clat).isNotNull() & F.col(clon).isNotNull()).select(
+        F.col(clat).alias("_clat"), F.col(clon).alias("_clon"), *[F.col(c).alias(f"_c_{c}") for c in carried]
     )
+    if carried:
+        # Candidates at one point are equally far from every query, so only the one that wins the
+        # tie-break can ever be picked: keep one row per point, however many rows share it.
+        kept = [f"_c_{c}" for c in tie_break] + [f"_c_{c}" for c in carried if c not in tie_break]
+        cand = cand.groupBy("_clat", "_clon").agg(F.min(F.struct(*kept)).alias("_k")).select(
+            "_clat", "_clon", *[F.col(f"_k.{f}").alias(f) for f in kept]
+        )
+    else:
+        cand = cand.distinct()
+    cand = cand.checkpoint()
     remaining = (
         queries.where(F.col(qlat).isNotNull() & F.col(qlon).isNotNull())
         .select(F.col(qlat).alias("_qlat"), F.col(qlon).alias("_qlon"))

@@ -220,3 +220,14 @@ def test_density_start_level_follows_candidate_spacing(spark):
     sparse_level = dense_start_level(sparse, "lat", "lon")
     assert 0.002 <= cell_degrees(dense_level) < 0.008
     assert cell_degrees(sparse_level) >= 8.0
+
+
+def test_nearest_neighbour_many_candidates_at_one_point(spark):
+    rows = [(34.0, -118.0, cid, f"p{cid % 7}") for cid in range(50, 0, -1)]
+    rows += [(34.5, -118.5, 0, "far"), (34.0, -118.0, 1, "a")]
+    c = spark.createDataFrame(rows, "clat double, clon double, cid int, tag string")
+    q = spark.createDataFrame([(34.01, -118.01), (34.49, -118.49), (34.0, -118.0)], "lat double, lon double")
+    got = nearest_neighbour(q, c, candidate_coords=("clat", "clon"), tie_break=["cid"], payload=["tag"])
+    got = {(r.lat, r.lon): (r.cid, r.tag) for r in got.collect()}
+    # Ties on the tie-break are settled by the smallest payload, as for ties between points.
+    assert got == {(34.01, -118.01): (1, "a"), (34.49, -118.49): (0, "far"), (34.0, -118.0): (1, "a")}
