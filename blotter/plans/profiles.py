@@ -1,8 +1,8 @@
 """Profiles for staffing, outreach and follow-up work over both exports.
 
 Weekday shifts, case status (as exported and as latest per report), victim
-ages, reporting delays per offence, repeatedly hit locations and premises
-text variants.  Every job is built from groupings with partial counts, so a
+ages, reporting delays per offence, repeatedly hit locations, premises
+text variants and each division's change from the year before.  Every job is built from groupings with partial counts, so a
 key holding a large share of all rows costs one partial row per task.
 """
 
@@ -158,6 +158,35 @@ def premise_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def division_year_over_year_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per division number and occurrence year: incidents, the year before's, and the change.
+
+    ``previous_count`` is the division's count of the calendar year just
+    before (NULL when it had no incident that year, even if it had some
+    earlier); ``change`` is the difference and ``change_share`` the change
+    over the previous count.  Rows need a readable occurrence date; an
+    unreadable division number is its own NULL division.  Counts are partial
+    per task before the shuffle; the window then holds one row per year of
+    one division.
+    """
+    df = with_occurrence(incidents(spark, tables_dir).select("date_occ", "area"))
+    counts = df.where(F.col("year").isNotNull()).groupBy(
+        division_number("area").alias("area_id"), F.col("year").cast("int").alias("year")
+    ).agg(F.count(F.lit(1)).alias("incident_count"))
+    by_year = Window.partitionBy("area_id").orderBy("year")
+    earlier = F.lag(F.struct("year", "incident_count")).over(by_year)
+    previous = F.when(earlier["year"] == F.col("year") - 1, earlier["incident_count"])
+    out = counts.withColumn("previous_count", previous)
+    return out.select(
+        "area_id",
+        "year",
+        "incident_count",
+        "previous_count",
+        (F.col("incident_count") - F.col("previous_count")).alias("change"),
+        ((F.col("incident_count") - F.col("previous_count")) / F.col("previous_count")).alias("change_share"),
+    )
+
+
 WEEKDAY_DAY_PART_COUNTS_SQL = f"""
 SELECT CAST(isodow(d) AS INTEGER) AS weekday, {DAY_PART} AS day_part, count(*) AS incident_count
 FROM (SELECT *, {DATE_OCC} AS d FROM ({ALL_INCIDENTS})) WHERE d IS NOT NULL AND time_occ IS NOT NULL GROUP BY 1, 2
@@ -210,3 +239,12 @@ SELECT premise, upper(trim(premise)) AS normalised, row_count,
        count(*) OVER (PARTITION BY upper(trim(premise))) AS variant_count
 FROM (SELECT premis_desc AS premise, count(*) AS row_count FROM ({ALL_INCIDENTS}) WHERE premis_desc IS NOT NULL GROUP BY 1)
 """
+
+DIVISION_YEAR_OVER_YEAR_CHANGE_SQL = f"""
+WITH c AS (SELECT {AREA_ID} AS area_id, CAST(year(d) AS INTEGER) AS year, count(*) AS incident_count
+           FROM (SELECT *, {DATE_OCC} AS d FROM ({ALL_INCIDENTS})) WHERE d IS NOT NULL GROUP BY 1, 2)
+SELECT c.area_id, c.year, c.incident_count, p.incident_count AS previous_count,
+       c.incident_count - p.incident_count AS change,
+       (c.incident_count - p.incident_count) / p.incident_count AS change_share
+FROM c LEFT JOIN c AS p ON p.area_id IS NOT DISTINCT FROM c.area_id AND p.year = c.year - 1
+"""

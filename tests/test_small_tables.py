@@ -17,7 +17,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from blotter.functions.geo import haversine_km_py
-from blotter.plans import dayparts, income, months, offences, stations
+from blotter.plans import dayparts, income, months, offences, profiles, stations
 from blotter.schemas import EXPORT_COLUMNS, EXPORT_NAMES
 from tests.conftest import canonical
 
@@ -241,3 +241,20 @@ def test_method_codes_by_hand(spark, small):
         rows.update(set(codes))
     want = [(c, rows[c], times[c]) for c in rows]
     assert canonical(offences.method_code_counts(spark, root).collect()) == canonical(want)
+
+
+def test_division_year_over_year_by_hand(spark, small):
+    root, older, newer, *_ = small
+    counts = Counter()
+    for r in older + newer:
+        d = read_date(r["date_occ"])
+        if d:
+            counts[(int(r["area"]), d.year)] += 1
+    want = []
+    for (area, year), n in counts.items():
+        prev = counts.get((area, year - 1))
+        want.append((area, year, n, prev, None if prev is None else n - prev, None if prev is None else (n - prev) / prev))
+    got = profiles.division_year_over_year_change(spark, root).collect()
+    assert canonical(got) == canonical(want)
+    # The exports skip 2017, so no division has a previous count for 2018.
+    assert all(r.previous_count is None for r in got if r.year == 2018)
