@@ -107,3 +107,8 @@ def chunked(texts: Sequence[str | None], size: int = 1 << 20) -> Iterator[tuple[
             start, total = i + 1, 0
     if start < len(texts):
         yield start, texts[start:]
+
+
+def prefix_hashes(words: Words, n: int) -> np.ndarray:
+    """Hashes of the first ``n`` bytes of every word."""
+    return _hash_words(words.data, words.starts, np.minimum(words.ends, words.starts + n))
