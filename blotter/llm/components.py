@@ -15,6 +15,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Ids up to this many rows are copied to every task; more are joined by a shuffle.
+FEW_IDS = 1_000_000
+
+
+def without_ids(docs: DataFrame, gone: DataFrame, doc_id: str) -> DataFrame:
+    """``docs`` without the rows whose id is in ``gone``, a table of that one column; NULL ids stay.
+
+    A counted, small set of ids goes to the documents, so that no text moves.
+    """
+    gone = written(gone.distinct(), "removed-ids")
+    few = gone.count() <= FEW_IDS
+    return docs.join(F.broadcast(gone) if few else gone, doc_id, "left_anti").select(*docs.columns)
+
+
 def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Label every node that has a link with the smallest node it can reach.
 

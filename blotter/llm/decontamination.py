@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.components import written
+from blotter.llm.components import without_ids, written
 from blotter.llm.filters import filter_bits, has_bit
 from blotter.llm.words import PLAIN_WORDS, Words, chunked, shingles
 
@@ -187,8 +187,7 @@ def contamination(
 
 def without_contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """``docs`` without the documents that contain a window of a benchmark item; rows with a NULL id stay."""
-    found = contamination(docs, items, doc_id).where("n_hit > 0").select(doc_id).distinct()
-    return docs.join(found, doc_id, "left_anti").select(*docs.columns)
+    return without_ids(docs, contamination(docs, items, doc_id).where("n_hit > 0").select(doc_id), doc_id)
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.components import components, written
+from blotter.llm.components import components, without_ids, written
 from blotter.llm.filters import filter_bits, has_bit
 from blotter.llm.words import Words, chunked, shingles
 
@@ -226,8 +226,7 @@ def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
     repeat an id are one document and stay or go together.
     """
     found = near_duplicates(docs.select(doc_id, text), doc_id, text)
-    gone = found.where(F.col(doc_id) != F.col("component_id")).select(doc_id).distinct()
-    return docs.join(gone, doc_id, "left_anti").select(*docs.columns)
+    return without_ids(docs, found.where(F.col(doc_id) != F.col("component_id")).select(doc_id), doc_id)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

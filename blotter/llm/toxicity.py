@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.components import without_ids
 from blotter.llm.words import PLAIN_WORDS, Words, chunked, mix, prefix_hashes
 
 FEATURE_BITS = 20
@@ -156,6 +157,4 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the documents that score 0.5 or more; rows with a NULL id stay."""
-    scores = toxicity_scores(docs, labels, doc_id, text)
-    gone = scores.where("score >= 0.5").select(doc_id).distinct()
-    return docs.join(gone, doc_id, "left_anti").select(*docs.columns)
+    return without_ids(docs, toxicity_scores(docs, labels, doc_id, text).where("score >= 0.5").select(doc_id), doc_id)
