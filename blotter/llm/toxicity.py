@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.components import without_ids
+from blotter.llm.components import without_ids, written
 from blotter.llm.words import PLAIN_WORDS, Words, chunked, mix, prefix_hashes
 
 FEATURE_BITS = 20
@@ -37,36 +37,60 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _telling(positive: list[np.ndarray], unlabelled: list[np.ndarray], least: float, most: int) -> np.ndarray:
+def _telling(positive: DataFrame, unlabelled: DataFrame, n_positive: int, n_unlabelled: int, least: float = 7, most: int = 400) -> np.ndarray:
     """The features that toxic texts have far more often than unlabelled ones, by their standard score."""
-    size = 1 << FEATURE_BITS
-    seen = np.bincount(np.concatenate(positive), minlength=size)
-    expected = np.bincount(np.concatenate(unlabelled), minlength=size) * (len(positive) / len(unlabelled))
+    seen = _counts(positive, np.ones(1 << FEATURE_BITS, bool))
+    expected = _counts(unlabelled, seen >= 3) * (n_positive / n_unlabelled)
     score = (seen - expected) / np.sqrt(expected + 1)
     found = np.flatnonzero((score > least) & (seen >= 3))
     return found[np.argsort(-score[found], kind="stable")][:most]
 
 
-def _matrix(texts: list[np.ndarray], features: np.ndarray) -> np.ndarray:
-    column = np.full(1 << FEATURE_BITS, -1)
+def _counts(texts: DataFrame, wanted: np.ndarray) -> np.ndarray:
+    """In how many texts each wanted feature occurs, added up by Spark."""
+    shared = texts.sparkSession.sparkContext.broadcast(wanted)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << FEATURE_BITS, np.int64)
+        for batch in batches:
+            for f in _features(batch.column(0).to_pylist()):
+                total[f] += 1
+        used = np.flatnonzero((total > 0) & shared.value)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["feature", "n"])
+
+    rows = texts.select("text").mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).where("n >= 3").toArrow()
+    out = np.zeros(1 << FEATURE_BITS)
+    out[rows["feature"].to_numpy()] = rows["n"].to_numpy()
+    return out
+
+
+def _matrix(texts: DataFrame, features: np.ndarray) -> np.ndarray:
+    """Which of a few features each text has, a row per text."""
+    column = np.full(1 << FEATURE_BITS, -1, np.int32)
     column[features] = np.arange(len(features))
-    out = np.zeros((len(texts), len(features)), np.float32)
-    for row, places in enumerate(texts):
-        at = column[places]
-        out[row, at[at >= 0]] = 1
+    shared = texts.sparkSession.sparkContext.broadcast(column)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = [shared.value[f] for f in _features(batch.column(0).to_pylist())]
+            yield pa.RecordBatch.from_arrays([pa.array([p[p >= 0] for p in places], pa.list_(pa.int32()))], ["features"])
+
+    lists = texts.select("text").mapInArrow(read, "features array<int>").toArrow()["features"]
+    out = np.zeros((len(lists), len(features)), np.float32)
+    for row, places in enumerate(lists):
+        out[row, places.values.to_numpy()] = 1
     return out
 
 
-def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, least: float = 7, most: int = 400, steps: int = 300) -> np.ndarray:
+def fit(p: np.ndarray, u: np.ndarray, prior: float, steps: int = 300) -> np.ndarray:
     """Weights (the last one is the bias) that minimise the non-negative risk with the logistic loss.
 
-    The risk of clean text is the unlabelled texts' minus ``prior`` times the
-    toxic ones'; where that falls below zero the classifier has begun to
-    memorise, and the step goes the other way.
+    ``p`` and ``u`` have a row per toxic and per unlabelled text.  The risk of
+    clean text is the unlabelled texts' minus ``prior`` times the toxic ones';
+    where that falls below zero the classifier has begun to memorise, and the
+    step goes the other way.
     """
-    features = _telling(positive, unlabelled, least, most)
-    p, u = _matrix(positive, features), _matrix(unlabelled, features)
-    w = np.zeros(len(features) + 1, np.float32)
+    w = np.zeros(p.shape[1] + 1, np.float32)
     w[-1] = np.log(prior / (1 - prior))
     m, v = np.zeros_like(w), np.zeros_like(w)
     for t in range(1, steps + 1):
@@ -80,41 +104,35 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
         m += 0.1 * (g - m)
         v += 0.01 * (g * g - v)
         w -= 0.05 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.99**t)) + 1e-8)
-    out = np.zeros((1 << FEATURE_BITS) + 1, np.float32)
-    out[features], out[-1] = w[:-1], w[-1]
-    return out
-
-
-def _collected(docs: DataFrame, text: str) -> list[np.ndarray]:
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = pa.array([f for f in _features(batch.column(0).to_pylist())], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([lists], ["features"])
-
-    column = docs.select(text).mapInArrow(read, "features array<int>").toArrow()["features"]
-    return [x.values.to_numpy() for x in column]
+    return w
 
 
 def train(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, learn: Column, max_positive: int = 4_000, max_unlabelled: int = 12_000) -> np.ndarray | None:
     """Fit the classifier on documents for which ``learn`` holds; None without a toxic example.
 
     At most about ``max_positive`` toxic and ``max_unlabelled`` other texts
-    are gathered, chosen by a hash of their ids.  The prior is the share of
-    toxic ones among the labelled documents that may be learned from.
+    are used, chosen by a hash of their ids.  The prior is the share of toxic
+    ones among the labelled documents that may be learned from.
     """
     known = labels.where(learn).select(F.col("doc_id").alias("known_id"), "toxic")
     n, toxic = known.agg(F.count("toxic"), F.sum("toxic")).first()
     if not toxic:
         return None
     dice = F.pmod(F.xxhash64(F.col(doc_id)), F.lit(1_000_000)) / 1_000_000
-    positives = known.where("toxic = 1").where(F.pmod(F.xxhash64("known_id"), F.lit(1_000_000)) < 1_000_000 * max_positive / toxic)
-    total = docs.count()
-    positive = _collected(docs.join(positives.select("known_id").distinct(), F.col(doc_id) == F.col("known_id"), "left_semi"), text)
-    unlabelled = _collected(docs.where(learn).where(dice < max_unlabelled / max(total, 1)), text)
-    if not positive or not unlabelled:
+    chosen = known.where("toxic = 1").where(F.pmod(F.xxhash64("known_id"), F.lit(1_000_000)) < 1_000_000 * max_positive / toxic)
+    # About max_positive ids at most.
+    chosen = F.broadcast(chosen.select("known_id").distinct())
+    some = docs.select(F.col(text).alias("text"), F.col(doc_id).alias("id"), dice.alias("dice"), learn.alias("learn"))
+    positive = written(some.join(chosen, F.col("id") == F.col("known_id"), "left_semi").select("text"), "toxic-examples")
+    unlabelled = written(some.where("learn").where(F.col("dice") < max_unlabelled / max(docs.count(), 1)).select("text"), "unlabelled-examples")
+    n_positive, n_unlabelled = positive.count(), unlabelled.count()
+    if not n_positive or not n_unlabelled:
         return None
-    prior = min(max(toxic / n, 0.001), 0.9)
-    return fit(positive, unlabelled, prior)
+    features = _telling(positive, unlabelled, n_positive, n_unlabelled)
+    w = fit(_matrix(positive, features), _matrix(unlabelled, features), min(max(toxic / n, 0.001), 0.9))
+    out = np.zeros((1 << FEATURE_BITS) + 1, np.float32)
+    out[features], out[-1] = w[:-1], w[-1]
+    return out
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", learn: Column | None = None) -> DataFrame:
