@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The full shape of an export timestamp: MM/dd/yyyy hh:mm:ss AM|PM.
-EXPORT_TIMESTAMP_PATTERN = r"^\d{2}/\d{2}/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d (AM|PM)$"
+EXPORT_TIMESTAMP_PATTERN = r"^\d{2}/\d{2}/(?!0000)\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d (AM|PM)\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -51,16 +51,22 @@ def sized_broadcast(
     df: DataFrame,
     max_rows: int = DEFAULT_BROADCAST_ROWS,
     max_bytes: int = DEFAULT_BROADCAST_BYTES,
+    within: DataFrame | None = None,
 ) -> DataFrame:
     """``df`` marked for broadcast if it is proven small, else unchanged.
 
-    One bounded aggregate over at most ``max_rows + 1`` rows (so the check
-    stays cheap for a big side) counts them and sums their size: the byte
-    length of every text and binary value, and eight bytes for every other
-    value.  The side is broadcast only when both are within bounds; a side
-    over either bound joins by shuffle.
+    One aggregate counts its rows and sums their size: the byte length of
+    every text and binary value, and eight bytes for every other value.  The
+    side is broadcast only when both are within bounds; a side over either
+    bound joins by shuffle.
+
+    ``within`` names a stored table of short values that has at least as many
+    rows as ``df``.  Then only that table is counted, which Parquet answers
+    from its footers, and ``df`` isn't computed for the check.
     """
-    n, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(row_bytes(df))).first()
+    if within is not None:
+        return F.broadcast(df) if within.count() <= max_rows else df
+    n, size = df.agg(F.count(F.lit(1)), F.sum(row_bytes(df))).first()
     return F.broadcast(df) if n <= max_rows and (size or 0) <= max_bytes else df
 
 

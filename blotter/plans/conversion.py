@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.plans.common import with_occurrence
-from blotter.sources import conform, convert_to_parquet, read_csv, union_all
+from blotter.sources import conform, convert_to_parquet, read_csv, union_all, with_equal_types
 
 # Rows per output file of a partitioned write; each input task writes at most
 # one file per year it holds, split further at this many rows.
@@ -35,7 +35,7 @@ def convert_exports(spark: SparkSession, csv_paths: Mapping[str, str], out_dir:
 def read_converted(spark: SparkSession, parquet_paths: Mapping[str, str]) -> DataFrame:
     """The converted datasets read back as one table, each row with its ``source``."""
     frames = [spark.read.parquet(path).select(F.lit(name).alias("source"), "*") for name, path in parquet_paths.items()]
-    return union_all(frames, by_name=True)
+    return union_all(with_equal_types(frames), by_name=True)
 
 
 def add_occurrence_year(df: DataFrame) -> DataFrame:
@@ -47,13 +47,13 @@ def convert_exports_by_year(spark: SparkSession, csv_paths: list[str], out_path:
     """Write both CSV exports as one Parquet dataset partitioned by occurrence year.
 
     The exports are read by header with inferred types, appended by
-    position, and their headers conformed (trimmed, lower case,
+    position (a column that is typed differently in them becomes text), and their headers conformed (trimmed, lower case,
     underscores).  Rows without a readable date go to the NULL-year
     partition.  No shuffle is added before the write: each task writes its own rows to
     the year folders it touches, and files are capped at
     ``MAX_RECORDS_PER_FILE`` rows, so a busy year is spread over many tasks.
     """
-    exports = conform(union_all(read_csv(spark, p, infer=True) for p in csv_paths))
+    exports = conform(union_all(with_equal_types(read_csv(spark, p, infer=True) for p in csv_paths)))
     dated = add_occurrence_year(exports)
     writer_df = dated.sortWithinPartitions("year")
     writer_df.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).mode("errorifexists").partitionBy("year").parquet(

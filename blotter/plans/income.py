@@ -42,9 +42,9 @@ def parsed_incomes_of(inc: DataFrame) -> DataFrame:
     return one_per_key(parsed, ["zip_code"], ["community", "median_income"])
 
 
-def dimension(df: DataFrame, strategy: str) -> DataFrame:
-    """A dimension side: broadcast after a row-count check when the strategy is ``auto``."""
-    return sized_broadcast(df) if strategy == "auto" else df
+def dimension(df: DataFrame, strategy: str, stored: DataFrame) -> DataFrame:
+    """A dimension side made from ``stored``: broadcast if that table is small and the strategy is ``auto``."""
+    return sized_broadcast(df, within=stored) if strategy == "auto" else df
 
 
 def zip_per_point(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,8 +72,8 @@ def incident_zip_income(spark: SparkSession, tables_dir: str, strategy: str = "a
     dimensions hold one row per key.
     """
     inc = incidents(spark, tables_dir).select("dr_no", "lat", "lon")
-    zips = dimension(zip_per_point(spark, tables_dir), strategy)
-    incs = dimension(parsed_incomes(spark, tables_dir), strategy)
+    zips = dimension(zip_per_point(spark, tables_dir), strategy, geocodes(spark, tables_dir))
+    incs = dimension(parsed_incomes(spark, tables_dir), strategy, incomes(spark, tables_dir))
     with_zip = join_tables(inc, zips, ["lat", "lon"], "left", strategy)
     out = join_tables(with_zip, incs, ["zip_code"], "left", strategy)
     return out.select("dr_no", "lat", "lon", "zip_code", "community", "median_income")
@@ -108,8 +108,8 @@ def descent_counts_by_zip(
     either are dropped) and summed per ZIP code.
     """
     points = count_by(descent_rows(spark, tables_dir, year), "year", "lat", "lon", "vict_descent", name="n")
-    zips = dimension(zip_per_point(spark, tables_dir).where(F.col("zip_code").isNotNull()), strategy)
-    incs = dimension(parsed_incomes(spark, tables_dir).where(F.col("median_income").isNotNull()), strategy)
+    zips = dimension(zip_per_point(spark, tables_dir).where(F.col("zip_code").isNotNull()), strategy, geocodes(spark, tables_dir))
+    incs = dimension(parsed_incomes(spark, tables_dir).where(F.col("median_income").isNotNull()), strategy, incomes(spark, tables_dir))
     placed = join_tables(points, zips, ["lat", "lon"], "inner", strategy)
     priced = join_tables(placed, incs, ["zip_code"], "inner", strategy)
     return priced.groupBy("year", "zip_code", "community", "median_income", "vict_descent").agg(

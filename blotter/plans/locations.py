@@ -15,6 +15,7 @@ from blotter.functions import division_number, has_location, squeeze_spaces
 from blotter.operators import count_by, nearest_neighbour, sized_broadcast, top_n_per_group
 from blotter.plans.income import zip_per_point
 from blotter.plans.sqlparts import ALL_INCIDENTS, AREA_ID, LOCATED, ZIP_PER_POINT, haversine
+from blotter.session import shared_dir
 from blotter.sources import incidents
 
 
@@ -71,6 +72,7 @@ def nearest_geocode_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
     is the exact grid search of ``blotter.operators.nearest``, over points
     that have a ZIP code.
     """
+    shared_dir(spark)  # sets a checkpoint folder in a local session without one
     missing = ungeocoded_points(spark, tables_dir).checkpoint()
     candidates = zip_per_point(spark, tables_dir).where(F.col("zip_code").isNotNull()).select(
         F.col("lat").alias("nearest_lat"), F.col("lon").alias("nearest_lon"), "zip_code"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from blotter.operators import count_by, number_rows, top_n_per_group
 from blotter.plans.common import with_area_id, with_occurrence
 from blotter.plans.sqlparts import AREA_ID, DATE_OCC
-from blotter.sources import conform, incidents, read_csv, register_file_view, table_path, union_all
+from blotter.sources import conform, incidents, read_csv, register_file_view, register_views, table_path, union_all
 from blotter.schemas import EXPORTS
 
 
@@ -81,7 +81,7 @@ def busiest_months_from_csv(spark: SparkSession, csv_paths: Sequence[str], n: in
 # The busiest-months answer as one Spark SQL statement over the export views.
 BUSIEST_MONTHS_SPARK_SQL = """
 WITH dated AS (
-  SELECT CASE WHEN date_occ RLIKE '^\\\\d{2}/\\\\d{2}/\\\\d{4} (0[1-9]|1[0-2]):[0-5]\\\\d:[0-5]\\\\d (AM|PM)$'
+  SELECT CASE WHEN date_occ RLIKE '^\\\\d{2}/\\\\d{2}/(?!0000)\\\\d{4} (0[1-9]|1[0-2]):[0-5]\\\\d:[0-5]\\\\d (AM|PM)\\\\z'
               THEN try_to_date(substr(date_occ, 1, 10), 'MM/dd/yyyy') END AS occurred_on
   FROM (SELECT date_occ FROM IDENTIFIER(:older) UNION ALL SELECT date_occ FROM IDENTIFIER(:newer))
 ),
@@ -109,12 +109,13 @@ def busiest_months_by_sql(
     """Busiest months answered by SQL text over views named after the exports.
 
     ``paths`` maps a view name to a file path, older export first; each is
-    registered as a temporary view (CSV or Parquet) and the answer is one
-    statement with named parameters.
+    registered as a temporary view (CSV or Parquet, headers conformed) and the
+    answer is one statement with named parameters.
     """
     names = list(paths)
     for name, path in paths.items():
         register_file_view(spark, name, path, fmt, **options)
+        register_views(**{name: conform(spark.table(name))})
     return spark.sql(BUSIEST_MONTHS_SPARK_SQL, args={"older": names[0], "newer": names[1], "n": n})
 
 

@@ -22,7 +22,7 @@ AGE_BANDS: tuple[tuple[int, int, str], ...] = (
     (18, 30, "18-29"),
     (30, 45, "30-44"),
     (45, 65, "45-64"),
-    (65, 1000, "65+"),
+    (65, 1 << 31, "65+"),
 )
 UNKNOWN_AGE = "unknown"
 
@@ -200,7 +200,7 @@ FROM ({ALL_INCIDENTS}) GROUP BY 1, 2
 VICTIM_AGE_BANDS_BY_DESCENT_SQL = f"""
 SELECT CASE WHEN vict_age IS NULL OR vict_age <= 0 THEN 'unknown' WHEN vict_age < 18 THEN '1-17'
             WHEN vict_age < 30 THEN '18-29' WHEN vict_age < 45 THEN '30-44' WHEN vict_age < 65 THEN '45-64'
-            WHEN vict_age < 1000 THEN '65+' ELSE 'unknown' END AS age_band,
+            ELSE '65+' END AS age_band,
        {DESCENT_LABEL} AS descent, count(*) AS victim_count
 FROM ({ALL_INCIDENTS}) WHERE vict_descent IS NOT NULL GROUP BY 1, vict_descent
 """

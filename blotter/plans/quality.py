@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import division_number, is_clock_time, parse_export_date
-from blotter.operators import count_by, sized_broadcast
+from blotter.operators import count_by
 from blotter.plans.common import with_occurrence
 from blotter.plans.sqlparts import ALL_INCIDENTS, AREA_ID, DATE_OCC, DATE_RPTD
 from blotter.schemas import EXPORT_NAMES, NEWER_EXPORT, OLDER_EXPORT
@@ -44,15 +44,15 @@ def duplicate_report_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     First only the report numbers are counted (a narrow shuffle of one
     column with partial counts).  Rows are then semi-joined to the repeated
-    numbers, a size-checked broadcast when they are few, so whole rows are
-    shuffled only for candidates.  Those are collapsed to distinct rows (NULLs
+    numbers; adaptive execution copies those to every task when the counts
+    before turn out to be few.  Those are collapsed to distinct rows (NULLs
     equal) and grouped per report number; every step is a partial
     aggregation, so a number or row repeated a great many times still costs
     one partial row per task.
     """
     df = incidents(spark, tables_dir, with_source=True)
     repeated = df.groupBy("dr_no").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("dr_no")
-    candidates = df.join(sized_broadcast(repeated), "dr_no", "left_semi")
+    candidates = df.join(repeated, "dr_no", "left_semi")
     rows = candidates.groupBy(*EXPORT_NAMES).agg(
         F.count(F.lit(1)).alias("n"),
         F.max((F.col("source") == OLDER_EXPORT).cast("int")).alias("in_older"),

@@ -12,15 +12,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import division_number, has_location, haversine_km, is_firearm
-from blotter.operators import join_tables, lookup, nearest_neighbour, one_per_key, sized_broadcast
+from blotter.operators import join_tables, lookup, one_per_key, sized_broadcast
 from blotter.plans.sqlparts import ALL_INCIDENTS, AREA_ID, FIREARM, LOCATED, haversine
 from blotter.sources import conform, incidents, read_csv, stations, union_all
 
 STATION_ROWS_BOUND = 100_000
+# Stations that may become part of an expression.
+STATION_TERMS_BOUND = 1_000
 
 
 def located_firearm_rows(df: DataFrame) -> DataFrame:
@@ -146,59 +148,54 @@ def distance_quantiles_by_division_approx(spark: SparkSession, tables_dir: str,
     return out.select("area_id", "incident_count", F.col("q")[0].alias("p50_km"), F.col("q")[1].alias("p90_km"))
 
 
-def _nearest_station_of_points(spark: SparkSession, tables_dir: str, located: DataFrame) -> DataFrame:
-    """Nearest station (ties by ``prec``) of each distinct located point."""
-    st = station_points(stations(spark, tables_dir))
-    return nearest_neighbour(
-        located.select("lat", "lon"),
-        st,
-        candidate_coords=("station_lat", "station_lon"),
-        tie_break=["prec"],
-        min_cell_deg=0.3,
-    ).withColumnRenamed("prec", "nearest_prec")
+def _station_distances(spark: SparkSession, tables_dir: str) -> Column:
+    """(distance_km, prec) from a row's lat and lon to every station, as one array.
 
+    The list has one row per police station.  It becomes part of the
+    expression, so the incidents are neither joined nor shuffled.
+    """
+    st = station_points(stations(spark, tables_dir)).where("prec IS NOT NULL").limit(STATION_TERMS_BOUND + 1).collect()
+    if len(st) > STATION_TERMS_BOUND:
+        raise ValueError(f"the station table has more than {STATION_TERMS_BOUND} rows")
+    return F.array(
+        *[
+            F.struct(
+                haversine_km("lat", "lon", F.lit(r["station_lat"]), F.lit(r["station_lon"])).alias("distance_km"),
+                F.lit(r["prec"]).alias("prec"),
+            )
+            for r in st
+        ]
+    )
 
-def nearest_station_per_incident(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each located incident row, the nearest station and whether it is the own division's.
 
-    The search runs once per distinct location (an exact grid search, see
-    ``blotter.operators.nearest``) and the answer is joined back to every row
-    at that location.
-    """
+def nearest_station_per_incident(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each located incident row, the nearest station (ties by number) and whether it is the own division's."""
     located = incidents(spark, tables_dir).select("dr_no", "area", "lat", "lon").where(has_location("lat", "lon"))
-    nearest = sized_broadcast(_nearest_station_of_points(spark, tables_dir, located))
-    out = located.join(nearest, ["lat", "lon"], "inner")
+    out = located.withColumn("nearest", F.array_min(_station_distances(spark, tables_dir)))
     return out.select(
         "dr_no",
         division_number("area").alias("area_id"),
-        "nearest_prec",
-        "distance_km",
-        F.coalesce(F.col("nearest_prec") == division_number("area"), F.lit(False)).alias("own_division"),
+        F.col("nearest.prec").alias("nearest_prec"),
+        F.col("nearest.distance_km").alias("distance_km"),
+        F.coalesce(F.col("nearest.prec") == division_number("area"), F.lit(False)).alias("own_division"),
     )
 
 
 def division_station_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per division, located incidents that lie strictly nearer to another division's station.
 
-    Only rows whose division has a station count.  The own distance is
-    computed by the broadcast station join and the nearest distance by the
-    grid search over distinct locations, with the same expression, so a row
-    whose nearest station is its own is never counted as mismatched.
+    Only rows whose division has a station count.  Both distances come from
+    one expression, so a row whose nearest station is its own is never counted.
     """
-    located = incidents(spark, tables_dir).select("area", "lat", "lon").where(has_location("lat", "lon"))
-    located = located.withColumn("area_id", division_number("area"))
-    own = with_station_distance(located, stations(spark, tables_dir))
-    own = own.groupBy("area_id", "lat", "lon").agg(
-        F.count(F.lit(1)).alias("n"), F.min("distance_km").alias("own_km")
+    located = incidents(spark, tables_dir).select(division_number("area").alias("area_id"), "lat", "lon").where(has_location("lat", "lon"))
+    far = located.withColumn("all", _station_distances(spark, tables_dir))
+    own = F.array_min(F.filter("all", lambda s: s["prec"] == F.col("area_id")))["distance_km"]
+    scored = far.select("area_id", own.alias("own_km"), F.array_min("all")["distance_km"].alias("nearest_km")).where("own_km IS NOT NULL")
+    return (
+        scored.groupBy("area_id")
+        .agg(F.count(F.lit(1)).alias("located_count"), F.count(F.when(F.col("nearest_km") < F.col("own_km"), 1)).alias("mismatched_count"))
+        .withColumn("mismatched_share", F.col("mismatched_count") / F.col("located_count"))
     )
-    nearest = _nearest_station_of_points(spark, tables_dir, located)
-    scored = own.join(nearest, ["lat", "lon"], "inner")
-    return scored.groupBy("area_id").agg(
-        F.sum("n").alias("located_count"),
-        F.sum(F.when(F.col("distance_km") < F.col("own_km"), F.col("n")).otherwise(F.lit(0))).alias(
-            "mismatched_count"
-        ),
-    ).withColumn("mismatched_share", F.col("mismatched_count") / F.col("located_count"))
 
 
 def division_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from blotter.sources.tables import (
     stations,
     table_path,
     union_all,
+    with_equal_types,
 )
 
 __all__ = [
@@ -47,5 +48,6 @@ __all__ = [
     "stations",
     "table_path",
     "union_all",
+    "with_equal_types",
     "write_parquet",
 ]

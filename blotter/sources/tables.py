@@ -41,6 +41,13 @@ def read_export(spark: SparkSession, tables_dir: str, name: str, with_source: bo
     return df
 
 
+def with_equal_types(frames: Iterable[DataFrame]) -> list[DataFrame]:
+    """The tables with every column that they type differently turned to text, matched by position."""
+    frames = list(frames)
+    differ = {i for df in frames for i, f in enumerate(df.schema) if f.dataType != frames[0].schema[i].dataType}
+    return [df.select(*[F.col(f"`{c}`").cast("string").alias(c) if i in differ else F.col(f"`{c}`") for i, c in enumerate(df.columns)]) for df in frames]
+
+
 def union_all(frames: Iterable[DataFrame], by_name: bool = False) -> DataFrame:
     """Append tables, keeping duplicates.
 

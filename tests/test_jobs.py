@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+
 import pytest
 
 from blotter.plans import dayparts, income, locations, months, offences, profiles, quality, stations
@@ -76,11 +79,17 @@ def test_station_distances_come_largest_first(spark, sf001):
     assert keys == sorted(keys)
 
 
-def test_lookup_fails_when_a_division_has_no_station(spark, sf001, scratch):
-    import shutil
-
+def copied_without_stations(source: str, scratch: str) -> str:
+    """A writable folder with copies of the tables, which may themselves be read-only."""
     tables = f"{scratch}/tables"
-    shutil.copytree(sf001, tables, ignore=shutil.ignore_patterns("stations.parquet"))
+    os.makedirs(tables)
+    for name in ("incidents_2010_2019", "incidents_2020_on", "geocodes", "incomes"):
+        shutil.copyfile(f"{source}/{name}.parquet", f"{tables}/{name}.parquet")
+    return tables
+
+
+def test_lookup_fails_when_a_division_has_no_station(spark, sf001, scratch):
+    tables = copied_without_stations(sf001, scratch)
     st = spark.read.parquet(f"{sf001}/stations.parquet").where("prec <> 12")
     st.write.parquet(f"{tables}/stations.parquet")
     with pytest.raises(Exception, match="no station for division"):
@@ -89,10 +98,7 @@ def test_lookup_fails_when_a_division_has_no_station(spark, sf001, scratch):
 
 
 def test_paired_join_counts_every_station_row_of_a_division(spark, sf001, scratch):
-    import shutil
-
-    tables = f"{scratch}/tables"
-    shutil.copytree(sf001, tables, ignore=shutil.ignore_patterns("stations.parquet"))
+    tables = copied_without_stations(sf001, scratch)
     st = spark.read.parquet(f"{sf001}/stations.parquet")
     st.unionByName(st.where("prec = 12")).write.parquet(f"{tables}/stations.parquet")
     paired = {r.division: r.incident_count for r in stations.station_distance_by_division_paired(spark, tables).collect()}
