@@ -59,7 +59,7 @@ class Encoder:
 
     Byte-level pre-tokens never reach across a single space, so the words
     between spaces can be encoded apart and remembered.  Texts with two white
-    spaces in a row, or a space at an end, go to the tokenizer whole.
+    spaces in a row, or a space at the end, go to the tokenizer whole.
     """
 
     MOST = 1_000_000
@@ -102,7 +102,7 @@ class Encoder:
         heads: list[str] = []
         for text in texts:
             text = text or ""
-            simple = not re.search(r"\s\s|^ | $", text)
+            simple = not re.search(r"\s\s| $", text)
             words = text.split(" ") if simple else [text]
             heads.append(words[0])
             apart.append(words[1:])
