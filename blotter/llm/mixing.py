@@ -82,22 +82,26 @@ def mixed(
     if weights is None:
         weights = {s: n**smoothing for s, n in counts.items()}
     slots = whole_slots({s: weights.get(s, 0) or 0 for s in counts}, cycle) if counts and any(weights.get(s) for s in counts) else {s: 1 for s in counts}
-    plan = [{"mix_s": s, "mix_parts": -(-counts[s] // PART), "mix_slots": at} for s, at in cycle_order(slots).items()]
+    plan = [
+        {"mix_s": s, "mix_source": i, "mix_parts": -(-counts[s] // PART), "mix_slots": at}
+        for i, (s, at) in enumerate(cycle_order(slots).items())
+    ]
     length = sum(slots.values())
-    rows = F.from_json(F.lit(json.dumps(plan)), "array<struct<mix_s: string, mix_parts: bigint, mix_slots: array<bigint>>>")
+    rows = F.from_json(F.lit(json.dumps(plan)), "array<struct<mix_s: string, mix_source: int, mix_parts: bigint, mix_slots: array<bigint>>>")
     # At most ``cycle`` rows, with as many slots in all.
     sources = F.broadcast(docs.sparkSession.range(1).select(F.inline(rows)))
 
     dice = F.xxhash64(F.col(doc_id))
     parts = docs.join(sources, F.col(source).cast("string").eqNullSafe(F.col("mix_s"))).withColumn("mix_part", F.pmod(dice, "mix_parts"))
-    before = Window.partitionBy("mix_s").orderBy("mix_part").rowsBetween(Window.unboundedPreceding, -1)
+    # Counted, ranked and joined by the same never-NULL keys, whole rows are shuffled once.
+    before = Window.partitionBy("mix_source").orderBy("mix_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        parts.groupBy("mix_s", "mix_part")
+        parts.groupBy("mix_source", "mix_part")
         .count()
-        .select(F.col("mix_s").alias("s"), F.col("mix_part").alias("p"), F.coalesce(F.sum("count").over(before), F.lit(0)).alias("mix_start"))
+        .select("mix_source", "mix_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("mix_start"))
     )
-    inside = Window.partitionBy("mix_s", "mix_part").orderBy(dice, doc_id)
-    ranked = parts.withColumn("mix_row", F.row_number().over(inside) - 1).join(starts, F.col("mix_s").eqNullSafe(F.col("s")) & (F.col("mix_part") == F.col("p")))
+    inside = Window.partitionBy("mix_source", "mix_part").orderBy(dice, doc_id)
+    ranked = parts.withColumn("mix_row", F.row_number().over(inside) - 1).join(starts, ["mix_source", "mix_part"])
     rank = F.col("mix_start") + F.col("mix_row")
     number = F.floor(rank / block)
     turn = F.size("mix_slots")
