@@ -28,6 +28,14 @@ from blotter.llm.words import Words, chunked, shingles
 
 #: Shingles are counted in 2**18 counters whatever the size of the corpus.
 COUNTER_BITS = 18
+#: A set's sketch counts its shingles in this many bins.
+BINS = 256
+#: Texts that are cut into shingles, or pairs that are compared, at a time.
+ROWS = 1000
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(i, ROWS) for batch in batches for i in range(0, len(batch), ROWS))
 
 
 def _sets(texts: list[str | None], k: int) -> Iterator[np.ndarray]:
@@ -47,7 +55,7 @@ def shingle_levels(docs: DataFrame, text: str, k: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTER_BITS, np.int64)
-        for batch in batches:
+        for batch in _pieces(batches):
             for s in _sets(batch.column(0).to_pylist(), k):
                 np.add.at(total, (s >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), 1)
         used = np.flatnonzero(total)
@@ -60,32 +68,66 @@ def shingle_levels(docs: DataFrame, text: str, k: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, doc_id: str, text: str, k: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """Per document: set size ``n``, ``set_id`` (equal for equal sets) and its prefix, rarest shingle first."""
+    """Per document: set size ``n``, ``set_id`` (equal for equal sets), its sketch and its prefix, rarest shingle first."""
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level = shared.value
-        for batch in batches:
-            sizes, ids, prefixes = [], [], []
+        for batch in _pieces(batches):
+            sizes, ids, sketches, prefixes = [], [], [], []
             for s in _sets(batch.column(1).to_pylist(), k):
                 n = len(s)
                 order = np.argsort(level[(s >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)], kind="stable")
                 sizes.append(n)
                 ids.append(_set_id(s))
+                sketches.append(_sketch(s))
                 prefixes.append(s[order[: n + 1 - -(-percent * n // 100)]] if n else s)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(ids, np.uint64).view(np.int64)), _lists(prefixes)],
-                ["doc_id", "n", "set_id", "prefix"],
+                [
+                    batch.column(0),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(np.array(ids, np.uint64).view(np.int64)),
+                    pa.array(sketches, pa.binary()),
+                    _lists(prefixes),
+                ],
+                ["doc_id", "n", "set_id", "sketch", "prefix"],
             )
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(doc_id, text).mapInArrow(sign, f"doc_id {kind}, n long, set_id long, prefix array<long>")
+    return docs.select(doc_id, text).mapInArrow(sign, f"doc_id {kind}, n long, set_id long, sketch binary, prefix array<long>")
 
 
 def _set_id(s: np.ndarray) -> int:
     return int(np.bitwise_xor.reduce(s * np.uint64(0xD6E8FEB86659FD93) ^ (s >> np.uint64(29)))) if len(s) else 0
 
 
+def _sketch(s: np.ndarray) -> bytes:
+    """How many shingles fall into each bin, 255 at most."""
+    bins = np.bincount((s % np.uint64(BINS)).astype(np.int64), minlength=BINS)
+    return np.minimum(bins, 255).astype(np.uint8).tobytes()
+
+
+def _near_sketches(signed: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches leave the similarity possible.
+
+    Sets differ in at least as many shingles as their bins do, so no link is
+    lost, and most pairs that only share a passage end here, before any whole
+    set is moved.
+    """
+    sketches = signed.where("n > 0").select("set_id", "n", "sketch").dropDuplicates(["set_id"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _pieces(batches):
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16) for c in ("x", "y"))
+            apart = np.abs(x - y).sum(axis=1, dtype=np.int64)
+            sizes = batch.column("na").to_numpy() + batch.column("nb").to_numpy()
+            near = pa.array((100 + percent) * apart <= (100 - percent) * sizes)
+            yield batch.select(["a", "b"]).filter(near)
+
+    both = pairs.join(sketches.toDF("a", "na", "x"), "a").join(sketches.toDF("b", "nb", "y"), "b")
+    return both.mapInArrow(compare, "a long, b long")
+
+
 def _postings(signed: DataFrame, tokens: DataFrame) -> DataFrame:
     """Rows (token, set_id, n, pos) of the prefix shingles that are in ``tokens``, and each one's pivot."""
     shared = signed.sparkSession.sparkContext.broadcast(filter_bits(tokens, "token"))
@@ -116,7 +158,7 @@ def _sets_of(docs: DataFrame, text: str, k: int, wanted: DataFrame) -> DataFrame
     shared = docs.sparkSession.sparkContext.broadcast(filter_bits(wanted, "set_id"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _pieces(batches):
             found = {}
             for s in _sets(batch.column(0).to_pylist(), k):
                 key = np.array([_set_id(s)], np.uint64).view(np.int64)
@@ -181,7 +223,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .where("set_id != pivot AND " + _may_link(percent))
         .select(F.col("set_id").alias("a"), F.col("pivot").alias("b"))
     )
-    links = _links(docs, text, k, percent, first)
+    links = _links(docs, text, k, percent, signed, first)
     groups = written(components(links), "components")
 
     # ... then the members that are still in different components against each other.
@@ -198,7 +240,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .where("ca != cb AND (na > nb OR na = nb AND a > b) AND " + _may_link(percent))
         .select("a", "b")
     )
-    links = links.unionByName(_links(docs, text, k, percent, second))
+    links = links.unionByName(_links(docs, text, k, percent, signed, second))
     groups = components(links)
 
     firsts = signed.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
@@ -213,8 +255,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
 
 
-def _links(docs: DataFrame, text: str, k: int, percent: int, pairs: DataFrame) -> DataFrame:
-    pairs = written(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+def _links(docs: DataFrame, text: str, k: int, percent: int, signed: DataFrame, pairs: DataFrame) -> DataFrame:
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = written(_near_sketches(signed, pairs, percent), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
     return written(_verified(pairs, _sets_of(docs, text, k, wanted), percent), "links")
 
