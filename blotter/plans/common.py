@@ -9,11 +9,13 @@ from blotter.functions import division_number, parse_export_date
 
 
 def with_occurrence(df: DataFrame, date_col: str = "date_occ") -> DataFrame:
-    """Add ``occurred_on`` (the parsed occurrence date), ``year`` and ``month``."""
-    d = parse_export_date(date_col)
-    return df.withColumn("occurred_on", d).withColumns(
-        {"year": F.year("occurred_on"), "month": F.month("occurred_on")}
-    )
+    """Add ``occurred_on`` (the parsed occurrence date), ``year`` and ``month``.
+
+    An ``occurred_on`` that is stored already is taken as it is.
+    """
+    if "occurred_on" not in df.columns:
+        df = df.withColumn("occurred_on", parse_export_date(date_col))
+    return df.withColumns({"year": F.year("occurred_on"), "month": F.month("occurred_on")})
 
 
 def with_area_id(df: DataFrame, area_col: str = "area") -> DataFrame:

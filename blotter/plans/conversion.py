@@ -54,11 +54,13 @@ def convert_exports_by_year(spark: SparkSession, csv_paths: list[str], out_path:
     ``MAX_RECORDS_PER_FILE`` rows, so a busy year is spread over many tasks.
     """
     exports = conform(union_all(with_equal_types(read_csv(spark, p, infer=True) for p in csv_paths)))
-    dated = add_occurrence_year(exports)
-    writer_df = dated.sortWithinPartitions("year")
-    writer_df.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).mode("errorifexists").partitionBy("year").parquet(
-        out_path
-    )
+    write_by_year(exports, out_path)
+
+
+def write_by_year(reports: DataFrame, out_path: str) -> None:
+    """Store reports partitioned by occurrence year, each with its date as ``occurred_on``."""
+    dated = add_occurrence_year(reports).sortWithinPartitions("year")
+    dated.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).mode("errorifexists").partitionBy("year").parquet(out_path)
 
 
 def read_by_year(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:

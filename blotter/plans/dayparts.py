@@ -8,7 +8,7 @@ filters and only two or three columns are read.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,8 @@ from blotter.functions import day_part
 from blotter.operators import count_by
 from blotter.plans.common import with_area_id, with_occurrence
 from blotter.plans.sqlparts import AREA_ID, DATE_OCC, DAY_PART
-from blotter.schemas import EXPORT_NAMES
-from blotter.sources import drop_header_rows, incidents, parse_delimited, read_lines
+from blotter.schemas import EXPORT_NAMES, EXPORTS
+from blotter.sources import drop_header_rows, incidents, parse_delimited, read_lines, register_conformed_views, table_path
 
 STREET = "STREET"
 
@@ -39,6 +39,34 @@ def street_incidents_by_day_part(spark: SparkSession, tables_dir: str, premise:
     return by_day_part(street_rows(incidents(spark, tables_dir).select("premis_desc", "time_occ"), premise))
 
 
+# The street report as one Spark SQL statement over the export views.
+STREET_DAY_PARTS_SPARK_SQL = """
+SELECT CASE WHEN time_occ >= 500 AND time_occ < 1200 THEN 'Morning (05:00 - 11:59)'
+            WHEN time_occ >= 1200 AND time_occ < 1700 THEN 'Afternoon (12:00 - 16:59)'
+            WHEN time_occ >= 1700 AND time_occ < 2100 THEN 'Evening (17:00 - 20:59)'
+            ELSE 'Night (21:00 - 04:59)' END AS day_part,
+       count(*) AS incident_count
+FROM (SELECT time_occ, premis_desc FROM IDENTIFIER(:older) UNION ALL SELECT time_occ, premis_desc FROM IDENTIFIER(:newer))
+WHERE premis_desc = :premise AND time_occ IS NOT NULL
+GROUP BY day_part
+ORDER BY incident_count DESC, day_part
+"""
+
+
+def street_day_parts_by_sql(
+    spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet", premise: str = STREET, **options: str
+) -> DataFrame:
+    """The street report answered by SQL text over two exports, given as view name and path."""
+    register_conformed_views(spark, paths, fmt, **options)
+    older, newer = paths
+    return spark.sql(STREET_DAY_PARTS_SPARK_SQL, args={"older": older, "newer": newer, "premise": premise})
+
+
+def street_incidents_by_day_part_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Street incidents per part of the day by SQL text over the stored exports as views."""
+    return street_day_parts_by_sql(spark, {name: table_path(tables_dir, name) for name in EXPORTS})
+
+
 def day_part_by_premise(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidents per premises description (as stored) and part of the day."""
     df = incidents(spark, tables_dir).select("premis_desc", "time_occ").where(F.col("time_occ").isNotNull())

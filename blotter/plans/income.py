@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from blotter.functions import descent_label, is_known, parse_amount, year_range
 from blotter.operators import count_by, extremes_per_group, join_tables, one_per_key, sized_broadcast
 from blotter.plans.common import with_occurrence
+from blotter.plans.conversion import read_by_year
 from blotter.plans.sqlparts import (
     ALL_INCIDENTS,
     DATE_OCC,
@@ -28,6 +29,7 @@ from blotter.plans.sqlparts import (
     PARSED_INCOMES,
     ZIP_PER_POINT,
 )
+from blotter.schemas import OLDER_EXPORT
 from blotter.sources import geocodes, incidents, incomes, older_incidents
 
 
@@ -79,14 +81,15 @@ def incident_zip_income(spark: SparkSession, tables_dir: str, strategy: str = "a
     return out.select("dr_no", "lat", "lon", "zip_code", "community", "median_income")
 
 
-def descent_rows(spark: SparkSession, tables_dir: str, year: int | None = 2015) -> DataFrame:
+def descent_rows(spark: SparkSession, tables_dir: str, year: int | None = 2015, reports: DataFrame | None = None) -> DataFrame:
     """Older-export rows with a known victim descent (not NULL, not ``X``).
 
     With ``year`` only that calendar year is kept; without it every row with
     a readable date, with its ``year``.  Zero coordinates are kept (they
-    simply find no ZIP code).
+    simply find no ZIP code).  ``reports`` takes the place of the older
+    export; if they have an ``occurred_on``, their date text is not read.
     """
-    df = with_occurrence(older_incidents(spark, tables_dir).select("date_occ", "vict_descent", "lat", "lon"))
+    df = with_occurrence(older_incidents(spark, tables_dir) if reports is None else reports)
     df = df.where(is_known("vict_descent", ("X",)))
     if year is not None:
         df = df.where(year_range("occurred_on", year))
@@ -100,6 +103,7 @@ def descent_counts_by_zip(
     tables_dir: str,
     year: int | None = 2015,
     strategy: str = "auto",
+    reports: DataFrame | None = None,
 ) -> DataFrame:
     """Victims per (year, ZIP code, descent code) for ZIP codes with an income.
 
@@ -107,7 +111,7 @@ def descent_counts_by_zip(
     point's ZIP code and the ZIP code's income (inner joins: rows without
     either are dropped) and summed per ZIP code.
     """
-    points = count_by(descent_rows(spark, tables_dir, year), "year", "lat", "lon", "vict_descent", name="n")
+    points = count_by(descent_rows(spark, tables_dir, year, reports), "year", "lat", "lon", "vict_descent", name="n")
     zips = dimension(zip_per_point(spark, tables_dir).where(F.col("zip_code").isNotNull()), strategy, geocodes(spark, tables_dir))
     incs = dimension(parsed_incomes(spark, tables_dir).where(F.col("median_income").isNotNull()), strategy, incomes(spark, tables_dir))
     placed = join_tables(points, zips, ["lat", "lon"], "inner", strategy)
@@ -144,6 +148,7 @@ def descent_by_income_extremes(
     year: int = 2015,
     k: int = 3,
     strategy: str = "auto",
+    reports: DataFrame | None = None,
 ) -> DataFrame:
     """Victims by descent in the ``k`` richest and ``k`` poorest ZIP codes with incidents.
 
@@ -157,7 +162,7 @@ def descent_by_income_extremes(
     incidents, so the whole job is one pass: one scan of each table, no
     re-computation for the two ends.
     """
-    per_code = descent_counts_by_zip(spark, tables_dir, year, strategy)
+    per_code = descent_counts_by_zip(spark, tables_dir, year, strategy, reports)
     picked = extremes_per_group(per_code, [], "median_income", ["zip_code"], k)
     return picked.select(
         "income_end",
@@ -170,6 +175,12 @@ def descent_by_income_extremes(
     )
 
 
+def descent_by_income_extremes_from_stored(spark: SparkSession, tables_dir: str, stored_path: str, year: int = 2015) -> DataFrame:
+    """``descent_by_income_extremes`` over reports stored by year: one year's folder is read, with its stored dates."""
+    stored = read_by_year(spark, stored_path, year).where(F.col("source") == OLDER_EXPORT)
+    return descent_by_income_extremes(spark, tables_dir, year, reports=stored)
+
+
 def descent_by_income_extremes_broadcast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``descent_by_income_extremes`` with both joins as broadcast hash joins."""
     return descent_by_income_extremes(spark, tables_dir, strategy="broadcast")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from blotter.operators import count_by, number_rows, top_n_per_group
 from blotter.plans.common import with_area_id, with_occurrence
 from blotter.plans.sqlparts import AREA_ID, DATE_OCC
-from blotter.sources import conform, incidents, read_csv, register_file_view, register_views, table_path, union_all
+from blotter.sources import conform, incidents, read_csv, register_conformed_views, table_path, union_all
 from blotter.schemas import EXPORTS
 
 
@@ -28,7 +28,7 @@ def month_order() -> list:
 
 def monthly_counts(df: DataFrame) -> DataFrame:
     """Rows per (year, month) of the occurrence date; NULL date is one group."""
-    dated = with_occurrence(df.select("date_occ"))
+    dated = with_occurrence(df)
     return count_by(dated, F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
 
 
@@ -113,9 +113,7 @@ def busiest_months_by_sql(
     answer is one statement with named parameters.
     """
     names = list(paths)
-    for name, path in paths.items():
-        register_file_view(spark, name, path, fmt, **options)
-        register_views(**{name: conform(spark.table(name))})
+    register_conformed_views(spark, paths, fmt, **options)
     return spark.sql(BUSIEST_MONTHS_SPARK_SQL, args={"older": names[0], "newer": names[1], "n": n})
 
 

@@ -9,6 +9,7 @@ from blotter.sources.files import (
     read_csv,
     read_lines,
     read_parquet,
+    register_conformed_views,
     register_file_view,
     register_views,
     write_parquet,
@@ -43,6 +44,7 @@ __all__ = [
     "read_lines",
     "read_parquet",
     "read_table",
+    "register_conformed_views",
     "register_file_view",
     "register_views",
     "stations",

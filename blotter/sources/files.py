@@ -109,6 +109,13 @@ def register_file_view(spark: SparkSession, name: str, path: str, fmt: str = "pa
     reader.load(path).createOrReplaceTempView(name)
 
 
+def register_conformed_views(spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet", **options: str) -> None:
+    """Expose each path as a temporary SQL view of its name, with the library's column names."""
+    for name, path in paths.items():
+        register_file_view(spark, name, path, fmt, **options)
+        register_views(**{name: conform(spark.table(name))})
+
+
 def write_parquet(
     df: DataFrame,
     path: str,
