@@ -68,7 +68,7 @@ def shingle_levels(docs: DataFrame, text: str, k: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, doc_id: str, text: str, k: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """Per document: set size ``n``, ``set_id`` (equal for equal sets), its sketch and its prefix, rarest shingle first."""
+    """Per document: set size ``n``, ``set_id`` (equal for equal sets), the text's hash, the set's sketch and its prefix, rarest shingle first."""
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,14 +87,16 @@ def _signatures(docs: DataFrame, doc_id: str, text: str, k: int, percent: int, l
                     batch.column(0),
                     pa.array(sizes, pa.int64()),
                     pa.array(np.array(ids, np.uint64).view(np.int64)),
+                    batch.column(2),
                     pa.array(sketches, pa.binary()),
                     _lists(prefixes),
                 ],
-                ["doc_id", "n", "set_id", "sketch", "prefix"],
+                ["doc_id", "n", "set_id", "text_hash", "sketch", "prefix"],
             )
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(doc_id, text).mapInArrow(sign, f"doc_id {kind}, n long, set_id long, sketch binary, prefix array<long>")
+    columns = f"doc_id {kind}, n long, set_id long, text_hash long, sketch binary, prefix array<long>"
+    return docs.select(doc_id, text, F.xxhash64(text)).mapInArrow(sign, columns)
 
 
 def _set_id(s: np.ndarray) -> int:
@@ -108,13 +110,13 @@ def _sketch(s: np.ndarray) -> bytes:
 
 
 def _near_sketches(signed: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sketches leave the similarity possible.
+    """The pairs (a, b) whose sketches leave the similarity possible, and the hash of a text of each.
 
     Sets differ in at least as many shingles as their bins do, so no link is
     lost, and most pairs that only share a passage end here, before any whole
     set is moved.
     """
-    sketches = signed.where("n > 0").select("set_id", "n", "sketch").dropDuplicates(["set_id"])
+    sketches = signed.where("n > 0").select("set_id", "n", "text_hash", "sketch").dropDuplicates(["set_id"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _pieces(batches):
@@ -122,10 +124,10 @@ def _near_sketches(signed: DataFrame, pairs: DataFrame, percent: int) -> DataFra
             apart = np.abs(x - y).sum(axis=1, dtype=np.int64)
             sizes = batch.column("na").to_numpy() + batch.column("nb").to_numpy()
             near = pa.array((100 + percent) * apart <= (100 - percent) * sizes)
-            yield batch.select(["a", "b"]).filter(near)
+            yield batch.select(["a", "b", "ta", "tb"]).filter(near)
 
-    both = pairs.join(sketches.toDF("a", "na", "x"), "a").join(sketches.toDF("b", "nb", "y"), "b")
-    return both.mapInArrow(compare, "a long, b long")
+    both = pairs.join(sketches.toDF("a", "na", "ta", "x"), "a").join(sketches.toDF("b", "nb", "tb", "y"), "b")
+    return both.mapInArrow(compare, "a long, b long, ta long, tb long")
 
 
 def _postings(signed: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -133,7 +135,7 @@ def _postings(signed: DataFrame, tokens: DataFrame) -> DataFrame:
     shared = signed.sparkSession.sparkContext.broadcast(filter_bits(tokens, "token"))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _pieces(batches):
             lists = batch.column("prefix")
             values = lists.flatten().to_numpy(zero_copy_only=False)
             ends = lists.offsets.to_numpy() - lists.offsets[0].as_py()
@@ -153,20 +155,19 @@ def _postings(signed: DataFrame, tokens: DataFrame) -> DataFrame:
     return rows.distinct().join(tokens, "token")
 
 
-def _sets_of(docs: DataFrame, text: str, k: int, wanted: DataFrame) -> DataFrame:
-    """The whole shingle sets (set_id, items) of the wanted set ids, one row each."""
-    shared = docs.sparkSession.sparkContext.broadcast(filter_bits(wanted, "set_id"))
+def _sets_of(docs: DataFrame, text: str, k: int, hashes: DataFrame) -> DataFrame:
+    """The whole shingle sets (set_id, items) of the texts with the given hashes, one row for each set."""
+    shared = docs.sparkSession.sparkContext.broadcast(filter_bits(hashes, "text_hash"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _pieces(batches):
-            found = {}
-            for s in _sets(batch.column(0).to_pylist(), k):
-                key = np.array([_set_id(s)], np.uint64).view(np.int64)
-                if len(s) and has_bit(shared.value, key)[0]:
-                    found[int(key[0])] = s
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), _lists(list(found.values()))], ["set_id", "items"])
+            # Only these texts are cut into shingles again.
+            wanted = pa.array(has_bit(shared.value, batch.column(1).to_numpy()))
+            found = {_set_id(s): s for s in _sets(batch.column(0).filter(wanted).to_pylist(), k) if len(s)}
+            ids = np.fromiter(found, np.uint64, len(found)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), _lists(list(found.values()))], ["set_id", "items"])
 
-    return docs.select(text).mapInArrow(find, "set_id long, items array<long>").dropDuplicates(["set_id"])
+    return docs.select(text, F.xxhash64(text)).mapInArrow(find, "set_id long, items array<long>").dropDuplicates(["set_id"])
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -258,8 +259,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def _links(docs: DataFrame, text: str, k: int, percent: int, signed: DataFrame, pairs: DataFrame) -> DataFrame:
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     pairs = written(_near_sketches(signed, pairs, percent), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
-    return written(_verified(pairs, _sets_of(docs, text, k, wanted), percent), "links")
+    hashes = pairs.select(F.explode(F.array("ta", "tb")).alias("text_hash"))
+    return written(_verified(pairs, _sets_of(docs, text, k, hashes), percent), "links")
 
 
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
