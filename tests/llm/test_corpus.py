@@ -14,7 +14,7 @@ from blotter.llm.decontamination import contamination
 from blotter.llm.disclosure import personal_data, sanitised
 from blotter.llm.html_text import blocks, main_text
 from blotter.llm.line_quality import quality, viterbi
-from blotter.llm.mixing import cycle_order, mixed
+from blotter.llm.mixing import block_slots, mixed
 from blotter.llm.near_duplicates import near_duplicates, without_near_duplicates
 from blotter.llm.token_counts import recounted, with_token_tree
 from blotter.llm.token_files import pack, read_token_ids, unpack, write_token_ids
@@ -78,7 +78,7 @@ def test_toxicity_finds_held_out_texts(spark):
 
 def test_mix_stays_within_one_block_of_its_targets(docs, spark):
     slots = {"a": 5, "b": 3, "c": 1, None: 1}
-    order = cycle_order(slots)
+    order = {s: [at for name, _, at in block_slots(slots, slots) if name == s] for s in slots}
     placed = {s: np.isin(np.arange(10), at).cumsum() for s, at in order.items()}
     assert sorted(x for at in order.values() for x in at) == list(range(10))
     assert all(abs(placed[s] - np.arange(1, 11) * n / 10).max() < 1 for s, n in slots.items())
@@ -87,6 +87,16 @@ def test_mix_stays_within_one_block_of_its_targets(docs, spark):
     assert mixed(docs.limit(0)).count() == 0
 
 
+def test_long_mix_of_unequal_sources_does_not_drift(spark):
+    sizes = {"large": 3001} | {f"small{i}": 300 + i for i in range(19)}
+    total = sum(sizes.values())
+    docs = spark.createDataFrame([(f"{s}-{i}", s) for s, n in sizes.items() for i in range(n)], "doc_id string, source string")
+    order = [r.source for r in mixed(docs, sizes, block=1).orderBy("mix_slot", "mix_rank").collect()]
+    assert len(order) == total
+    for s, n in sizes.items():
+        assert abs((np.array(order) == s).cumsum() - np.arange(1, total + 1) * n / total).max() < 1
+
+
 def test_byte_coding_round_trip():
     values = np.array([0, 255, 256, 65535, 65536, 1 << 24, (1 << 32) - 1, 7, 300], np.uint32)
     assert (unpack(*pack(values), len(values)) == values).all() and len(unpack(b"", b"", 0)) == 0
