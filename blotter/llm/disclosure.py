@@ -1,11 +1,12 @@
 """Personal data and the terms that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their form.
-Other words can reveal the same person: a nickname that stands only ever next
-to one address says as much as the address.  How much a term discloses of an
+Other words can reveal the same person: a nickname that only documents with one
+address have says as much as the address.  How much a term discloses of an
 entity is measured over the whole corpus by pointwise mutual information, as a
 share of the entity's own information content: 1 means that whoever reads the
-term knows the entity.  Terms above a threshold are removed with the entities.
+term knows the entity.  Terms above a threshold are personal data wherever they
+stand, also in documents without the entity.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.components import written
+from blotter.llm.components import FEW_IDS, written
 
 # Possessive repeats and look-behinds keep matching linear on long runs without changing what matches;
 # \G lets a match start right after the one before it.
@@ -23,14 +24,19 @@ CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-#: Characters on either side of an entity in which terms are looked for.
+LETTER = r"[\p{L}\p{M}\p{N}_]"
+#: Words, with single hyphens inside them.
+WORD = rf"{LETTER}++(?:-{LETTER}++)*+"
+
+#: Characters on either side of an entity by which copies of one passage are known.
 REACH = 60
 SPAN = "array<struct<start: bigint, end: bigint, value: string>>"
 
 
-def _matches(text: Column, pattern: str) -> Column:
+def _matches(text: Column, pattern: str | Column) -> Column:
     """All matches with their places, found by the lengths of what lies between them."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern)
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value"))
     zero = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPAN).alias("out"))
 
@@ -41,7 +47,7 @@ def _matches(text: Column, pattern: str) -> Column:
         return F.struct(end.alias("at"), F.array_append(s["out"], span).alias("out"))
 
     places = F.aggregate(F.filter(pairs, lambda x: x["value"].isNotNull()), zero, step, lambda s: s["out"])
-    return F.when(text.rlike(pattern), places).otherwise(F.array().cast(SPAN))
+    return F.when(F.rlike(text, pattern), places).otherwise(F.array().cast(SPAN))
 
 
 def _digits(value: Column) -> Column:
@@ -78,63 +84,94 @@ def _listed(spans: dict[str, Column]) -> Column:
     return F.array_join(F.concat(*[named(kind, of) for kind, of in spans.items()]), ",")
 
 
-def _around(text: Column, x: Column) -> Column:
-    """The words next to an entity that are whole within reach: (start, end, value)."""
+def _surroundings(text: Column, x: Column) -> Column:
     low = F.greatest(x["start"] - REACH, F.lit(0))
-    before = F.substring(text, (low + 1).cast("int"), (x["start"] - low).cast("int"))
-    after = F.substring(text, (x["end"] + 1).cast("int"), F.lit(REACH))
-    word = r"(?<![^\s])[\p{L}\p{N}_-]{4,}(?![^\s])"
+    return F.xxhash64(F.substring(text, (low + 1).cast("int"), (x["start"] - low).cast("int")), F.substring(text, (x["end"] + 1).cast("int"), F.lit(REACH)))
 
-    def moved(part: Column, by: Column) -> Column:
-        return F.transform(
-            _matches(part, word), lambda w: F.struct((w["start"] + by).alias("start"), (w["end"] + by).alias("end"), F.lower(w["value"]).alias("value"))
-        )
 
-    return F.concat(F.filter(moved(before, low), lambda w: (w["start"] > low) | (low == 0)), F.filter(moved(after, x["end"]), lambda w: w["end"] < x["end"] + REACH))
+def _words(text: Column) -> Column:
+    """The distinct words of a text in lower case, without the parts of e-mail addresses."""
+    rest = F.when(text.contains("@"), F.regexp_replace(text, EMAIL, " ")).otherwise(text)
+    return F.array_distinct(F.regexp_extract_all(F.lower(rest), F.lit(WORD), F.lit(0)))
 
 
-def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.9, support: int = 3) -> DataFrame:
-    """Spans of personal data in every whole text: (doc_id, email, ip, card, phone, term).
+def _places(text: Column, terms: Column) -> Column:
+    """Where any of ``terms`` stands as a whole word outside e-mail addresses."""
+    whole = F.concat(F.lit(rf"(?iu)(?<!{LETTER})(?<!{LETTER}-)(?:"), F.array_join(terms, "|"), F.lit(rf")(?!{LETTER})(?!-{LETTER})"))
+    emails = _matches(text, EMAIL)
+    outside = F.filter(_matches(text, whole), lambda w: ~F.exists(emails, lambda e: (w["start"] < e["end"]) & (e["start"] < w["end"])))
+    return F.transform(outside, lambda w: F.struct(w["start"].alias("start"), w["end"].alias("end"), F.lower(w["value"]).alias("value")))
 
-    Each is an array of (start, end, value) in characters, end exclusive, in
-    order.  A term is listed where it stands next to an entity, if its mutual
-    information with that entity over the corpus is at least ``threshold`` of
-    the entity's information, and both stand together in at least ``support``
-    different surroundings; copies of one passage count once.
 
-    A NULL text is empty.  Repeated rows and NULL ids each keep their own row.
-    """
-    base = entities(F.coalesce(F.col(text), F.lit("")))
-    kinds = list(base)
-    found = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), *[v.alias(k) for k, v in base.items()])
-    near = F.transform(F.concat(*kinds), lambda x: F.struct(F.lower(x["value"]).alias("entity"), _around(F.col("text"), x).alias("terms")))
-    found = written(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", *kinds, near.alias("near")), "entities")
+def _copied(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written out, and copied to every task if it is small, so that no text moves."""
+    df = written(df, name)
+    return F.broadcast(df) if df.count() <= FEW_IDS else df
+
 
-    pairs = found.select("row", F.explode("near").alias("n")).select(
-        "row", "n.entity", F.xxhash64(F.col("n.terms.value")).alias("place"), F.explode("n.terms").alias("term")
+def _telling(found: DataFrame, texts: DataFrame, threshold: float, support: int) -> DataFrame:
+    """The words (word) that disclose an entity; ``found`` has key and near, ``texts`` has key and text."""
+    carriers = (
+        found.select("key", F.explode("near").alias("n")).groupBy("key", F.col("n.entity").alias("entity")).agg(F.min("n.place").alias("place"))
+    )
+    total = float(max(found.count(), 2))
+    # An entity in fewer surroundings can't reach the support with any word.
+    often = carriers.groupBy("entity").agg(F.count_distinct("place").alias("places")).where(F.col("places") >= support)
+    alone = found.select(F.explode(F.array_distinct("near.entity")).alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
+    alone = written(alone.join(often, "entity").where(F.col("n_entity") < total).select("entity", "n_entity"), "entity-counts")
+    near = carriers.join(alone, "entity").groupBy("key").agg(F.collect_list(F.struct("entity", "place")).alias("near"))
+    pairs = (
+        texts.join(_copied(near, "entity-texts"), "key")
+        .select("near", F.explode(_words(F.col("text"))).alias("word"))
+        .where(F.col("word").rlike(r"\p{L}"))
+        .select("word", F.inline("near"))
     )
     common = (
-        pairs.groupBy("entity", F.col("term.value").alias("word"), "place")
-        .agg(F.count_distinct("row").alias("c"))
+        pairs.groupBy("entity", "word", "place")
+        .agg(F.count("*").alias("c"))
         .groupBy("entity", "word")
         .agg(F.count("*").alias("places"), F.sum("c").alias("both"))
         .where(F.col("places") >= support)
     )
     common = written(common, "entity-terms")
-    total = found.agg(F.count("*")).first()[0]
-    alone = found.select("row", F.explode(F.array_distinct("near.entity")).alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower(F.col(text)), r"\s+"))).alias("word"))
-    known = words.groupBy("word").agg(F.count("*").alias("n_word")).join(common.select("word").distinct(), "word", "left_semi")
-    information = F.log2(F.lit(float(max(total, 2))) / F.col("n_entity"))
-    mutual = F.log2(F.least("both", "n_word", "n_entity") * F.lit(float(max(total, 2))) / (F.col("n_entity") * F.col("n_word")))
-    telling = common.join(alone, "entity").join(known, "word").where((information > 0) & (mutual >= threshold * information)).select("entity", "word")
-    terms = (
-        pairs.withColumn("word", F.col("term.value"))
-        .join(telling, ["entity", "word"])
-        .groupBy("row")
-        .agg(F.array_sort(F.collect_set("term")).alias("term"))
-    )
-    return found.join(terms, "row", "left").select(F.col("doc_id").alias(doc_id), *kinds, F.coalesce("term", F.array().cast(SPAN)).alias("term"))
+    if common.isEmpty():
+        return common.select("word")
+    words = texts.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n_word"))
+    known = words.join(common.select("word").distinct(), "word", "left_semi")
+    information = F.log2(F.lit(total) / F.col("n_entity"))
+    mutual = F.log2(F.col("both") * F.lit(total) / (F.col("n_entity") * F.col("n_word")))
+    return common.join(alone, "entity").join(known, "word").where(mutual >= threshold * information).select("word").distinct()
+
+
+def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.9, support: int = 3) -> DataFrame:
+    """Spans of personal data in every whole text: (doc_id, email, ip, card, phone, term).
+
+    Each is an array of (start, end, value) in characters, end exclusive, in
+    order.  A term is a word with a letter whose mutual information with some
+    entity, counted over whole documents, is at least ``threshold`` of the
+    entity's information, and that shares documents with the entity in at
+    least ``support`` different surroundings of it; copies of one passage
+    count once.  Terms are listed wherever they stand in any text.
+
+    A NULL text is empty.  Repeated rows and NULL ids each keep their own row.
+    """
+    whole = F.coalesce(F.col(text), F.lit(""))
+    base = entities(whole)
+    kinds = list(base)
+    # Equal texts have equal terms, so a text is known by its checksum.
+    texts = docs.select(F.md5(whole).alias("key"), whole.alias("text"))
+    found = docs.select(F.col(doc_id).alias("doc_id"), whole.alias("text"), *[v.alias(k) for k, v in base.items()])
+    near = F.transform(F.concat(*kinds), lambda x: F.struct(F.lower(x["value"]).alias("entity"), _surroundings(F.col("text"), x).alias("place")))
+    found = written(found.select(F.md5("text").alias("key"), "doc_id", *kinds, near.alias("near")), "entities")
+    named = [F.col("doc_id").alias(doc_id), *kinds]
+
+    telling = _copied(_telling(found, texts, threshold, support), "telling-terms")
+    if telling.isEmpty():
+        return found.select(*named, F.array().cast(SPAN).alias("term"))
+    hits = texts.select("key", F.explode(_words(F.col("text"))).alias("word")).join(telling, "word").groupBy("key").agg(F.collect_set("word").alias("terms"))
+    places = texts.join(_copied(hits, "texts-with-terms"), "key").select("key", _places(F.col("text"), F.col("terms")).alias("term"))
+    terms = _copied(places.groupBy("key").agg(F.first("term").alias("term")), "term-places")
+    return found.join(terms, "key", "left").select(*named, F.coalesce("term", F.array().cast(SPAN)).alias("term"))
 
 
 def sanitised(text: Column, spans: Column) -> Column:

@@ -157,6 +157,20 @@ def test_personal_data_and_terms_that_reveal_it(spark):
     assert clean.startswith("card [removed], call")
 
 
+def test_terms_are_found_far_from_the_entity_and_without_it(spark):
+    # Made-up people and addresses.
+    rows = [(i, f"Zed, {prose(i, 60)} (Miller, kim@example.com) {prose(i + 50, 30)}") for i in range(8)]
+    rows += [(10 + i, prose(100 + i, 60)) for i in range(200)] + [(300, f"{prose(400, 20)} MILLER. {prose(401, 20)} zed-9 Zed!")]
+    # One passage in many copies says nothing about its words.
+    rows += [(400 + i, f"{prose(500, 40)} copied {prose(501, 40)} lee@example.com {prose(502, 40)} {i}") for i in range(8)]
+    found = {r.doc_id: r for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    texts = dict(rows)
+    assert len(found) == len(rows)
+    assert all([t.value for t in found[i].term] == ["zed", "miller"] for i in range(8))
+    assert [texts[300][t.start : t.end] for t in found[300].term] == ["MILLER", "Zed"] and found[300].email == []
+    assert not any(r.term for i, r in found.items() if i >= 10 and i != 300)
+
+
 def test_quality_rules_and_line_labels(spark):
     good = [(i, "\n".join(prose(10 * i + j, 20).capitalize() + "." for j in range(5))) for i in range(40)]
     bad = [(100 + i, "\n".join(" | ".join(prose(7 * i + j, 12).split()) for j in range(8))) for i in range(40)]
