@@ -1,12 +1,12 @@
 """Main text of web pages, without what a site repeats around it.
 
-A page is cut into blocks, one for each innermost block element.  What an
-element's name or class says is no article text (menus, adverts, forms, ...)
-goes at once, and the prose of an article stays.  For all other blocks the page
-alone can't tell; their subtrees are hashed and counted per host in Spark, and
-those that recur on many of the host's pages are its template and are deleted.
-A recurring subtree's parts recur at least as often as it does, so deleting
-the innermost recurring blocks deletes every larger one too.
+A page is cut into blocks, one for each innermost block element.  Parts whose
+name or class says that they are no article text (menus, adverts, forms, ...)
+go, unless they contain the article.  The subtrees of all other blocks are
+hashed and counted per host in Spark, and those that recur on many of the
+host's pages are its template and are deleted.  A recurring subtree's parts
+recur at least as often as it does, so deleting the innermost recurring blocks
+deletes every larger one too.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.components import written
+from blotter.llm.components import FEW_IDS, written
 from blotter.llm.url_filter import url_parts
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][\w:-]*)([^>]*)>", re.S)
@@ -44,7 +44,7 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark",
     "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
 }
-PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "article", "main"}
+PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
 #: Starting one of these ends an open one of the same name.
 SINGLE = {"p", "li", "td", "th", "tr", "dt", "dd", "option"}
 
@@ -56,23 +56,49 @@ def _aside(tag: str, attributes: str) -> bool:
     return bool(named) and not MARKS.isdisjoint(re.split(r"[^a-z]+", named.lower()))
 
 
-def blocks(html: str | None) -> list[tuple[str, int | None]]:
-    """The page's text blocks in order, each with its subtree's hash, or with None where it is known to be article text."""
+def _shown(found: list[tuple[str, str, tuple[int, ...], tuple[int, ...]]], parts: dict[int, str], holds: dict[int, set[int]]) -> list[tuple[str, str]]:
+    """The blocks (tag, text) of the article, without the marked ``parts`` that don't contain it.
+
+    ``found`` has each block's tag, text, marked parts and articles; ``holds`` has the marked parts around each article.
+    """
+    if holds:
+        sizes = dict.fromkeys(holds, 0)
+        for _, text, _, articles in found:
+            for i in articles:
+                sizes[i] += len(text)
+        # Of several, the article is the one with the most text, an outer one before those in it.
+        around = holds[max(sizes, key=lambda i: (sizes[i], -i))]
+        return [(tag, text) for tag, text, marked, articles in found if articles and around.issuperset(marked)]
+    around = set()
+    while not any(tag in PROSE and around.issuperset(marked) for tag, _, marked, _ in found):
+        # All prose is in marked parts, so one of them is a wrapper around the article.
+        sizes = {}
+        for tag, text, marked, _ in found:
+            if tag in PROSE and all(parts[i] not in ASIDE or parts[i] == "form" for i in marked):
+                for i in set(marked) - around:
+                    sizes[i] = sizes.get(i, 0) + len(text)
+        if not sizes:
+            break
+        around.add(max(sizes, key=lambda i: (sizes[i], -i)))
+    return [(tag, text) for tag, text, marked, _ in found if around.issuperset(marked)]
+
+
+def blocks(html: str | None) -> list[tuple[str, tuple[int, bool]]]:
+    """The text blocks of the page's article in order, each with its subtree's hash and whether it is prose in a marked article."""
     html = html or ""
-    whole = re.search(r"<(?:article|main)[\s>]", html, re.I) is None
-    # Open elements: (name, is aside, is in an article).
-    stack: list[tuple[str, bool, bool]] = [("", False, whole)]
-    out: list[tuple[str, int | None]] = []
+    # Open elements: (name, the marked parts and the articles that it is in, by their place in the page).
+    stack: list[tuple[str, tuple[int, ...], tuple[int, ...]]] = [("", (), ())]
+    found_blocks: list[tuple[str, str, tuple[int, ...], tuple[int, ...]]] = []
+    parts: dict[int, str] = {}
+    holds: dict[int, set[int]] = {}
     text: list[str] = []
 
     def close() -> None:
         joined = " ".join(unescape("".join(text)).split())
         text.clear()
-        _, aside, inside = stack[-1]
-        if joined and inside and not aside:
+        if joined:
             tag = next((t for t, _, _ in reversed(stack) if t not in INLINE), "")
-            sure = not whole and tag in PROSE
-            out.append((joined, None if sure else xxhash.xxh64_intdigest(f"{tag}\0{joined}") - (1 << 63)))
+            found_blocks.append((tag, joined, *stack[-1][1:]))
 
     at = 0
     while found := TAG.search(html, at):
@@ -104,20 +130,37 @@ def blocks(html: str | None) -> list[tuple[str, int | None]]:
                 last = max(i for i, e in enumerate(stack) if e[0] == tag)
                 if not any(e[0] in ("table", "ul", "ol", "dl", "div") for e in stack[last:]):
                     del stack[last:]
-            _, was_aside, inside = stack[-1]
-            stack.append((tag, was_aside or aside, inside or tag in ("article", "main")))
+            _, marked, articles = stack[-1]
+            if aside:
+                parts[at] = tag
+                marked = (*marked, at)
+            if tag in ("article", "main"):
+                holds[at] = set(marked)
+                articles = (*articles, at)
+            stack.append((tag, marked, articles))
     text.append(html[at:])
     close()
-    return out
-
-
-def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html", min_pages: int = 5, min_share: float = 0.1) -> DataFrame:
+    shown = _shown(found_blocks, parts, holds)
+    return [(t, (xxhash.xxh64_intdigest(f"{tag}\0{t}") - (1 << 63), bool(holds) and tag in (*PROSE, "article", "main"))) for tag, t in shown]
+
+
+def main_text(
+    pages: DataFrame,
+    page_id: str = "page_id",
+    url: str = "url",
+    html: str = "html",
+    min_pages: int = 5,
+    min_share: float = 0.1,
+    prose_share: float = 0.5,
+) -> DataFrame:
     """The main text of every page: (page_id, url, text).
 
-    A block that the page alone doesn't settle goes when its subtree is on at
-    least ``min_pages`` pages of the host that are ``min_share`` of the host's
-    pages or more.  Character references are decoded, white space within a
-    block becomes one space, and blocks are joined by a line break.
+    A block goes when its subtree is on at least ``min_pages`` pages
+    of the host that are ``min_share`` of the host's pages or more.
+    Headings and paragraphs in an <article> or <main> must be on ``prose_share``
+    of them, as articles may well have a sentence in common.
+    Character references are decoded, white space
+    within a block becomes one space, and blocks are joined by a line break.
 
     A NULL page, or one without text, has an empty text.  A NULL url has the
     empty host; repeated rows each count as a page.
@@ -125,38 +168,33 @@ def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html
     kinds = {c: pages.select(c).schema[0].dataType.simpleString() for c in (page_id, url)}
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("text", pa.string()), ("subtree", pa.int64())]))
+        kind = pa.list_(pa.struct([("text", pa.string()), ("subtree", pa.int64()), ("prose", pa.bool_())]))
         for batch in batches:
-            parsed = [[{"text": t, "subtree": h} for t, h in blocks(x)] for x in batch.column(3).to_pylist()]
+            parsed = [[{"text": t, "subtree": h, "prose": p} for t, (h, p) in blocks(x)] for x in batch.column(3).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(parsed, kind)], ["page_id", "url", "host", "blocks"])
 
     host, _ = url_parts(F.col(url))
     parsed = written(
         pages.select(page_id, url, host.alias("host"), html)
-        .mapInArrow(parse, f"page_id {kinds[page_id]}, url {kinds[url]}, host string, blocks array<struct<text: string, subtree: long>>")
+        .mapInArrow(parse, f"page_id {kinds[page_id]}, url {kinds[url]}, host string, blocks array<struct<text: string, subtree: long, prose: boolean>>")
         .withColumn("row", F.monotonically_increasing_id()),
         "page-blocks",
     )
-    unsure = F.exists("blocks", lambda b: b["subtree"].isNotNull())
-    subtrees = parsed.where(unsure).select("row", "host", F.explode(F.array_distinct("blocks.subtree")).alias("subtree")).where("subtree IS NOT NULL")
     sizes = parsed.groupBy("host").agg(F.count("*").alias("pages"))
     template = (
-        subtrees.groupBy("host", "subtree")
-        .agg(F.count("*").alias("n"))
+        parsed.select("row", "host", F.explode("blocks").alias("b"))
+        .groupBy("host", F.col("b.subtree").alias("subtree"))
+        .agg(F.count_distinct("row").alias("n"), F.max("b.prose").alias("prose"))
         .where(F.col("n") >= min_pages)
         .join(sizes, "host")
-        .where(F.col("n") >= min_share * F.col("pages"))
-        .select("host", "subtree")
-    )
-    gone = subtrees.join(template, ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("gone"))
-    cleaned = (
-        parsed.where(unsure)
-        .join(gone, "row", "left")
-        .withColumn("blocks", F.filter("blocks", lambda b: b["subtree"].isNull() | F.col("gone").isNull() | ~F.array_contains("gone", b["subtree"])))
+        .where(F.col("n") >= F.when(F.col("prose"), prose_share).otherwise(min_share) * F.col("pages"))
     )
-    text = F.array_join("blocks.text", "\n")
-    named = [F.col("page_id").alias(page_id), F.col("url").alias(url), text.alias("text")]
-    return parsed.where(~unsure).select(*named).unionByName(cleaned.select(*named))
+    template = written(template.select("host", "subtree"), "templates")
+    gone = template.groupBy("host").agg(F.collect_set("subtree").alias("gone"))
+    # Few enough subtrees are copied to the pages, so that no text moves.
+    cleaned = parsed.join(F.broadcast(gone) if template.count() <= FEW_IDS else gone, "host", "left")
+    left = F.filter("blocks", lambda b: F.col("gone").isNull() | ~F.array_contains("gone", b["subtree"]))
+    return cleaned.select(F.col("page_id").alias(page_id), F.col("url").alias(url), F.array_join(left["text"], "\n").alias("text"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -133,6 +133,16 @@ def test_page_text_leaves_out_menus_and_recurring_blocks(spark):
     assert texts == {**{i: f"Text {i}" for i in range(6)}, 7: "", 8: "<p"}
 
 
+def test_names_of_wrappers_keep_the_article_and_recurring_prose_goes(spark):
+    wrapped = "<body class='has-sidebar'><div class='comments-open'>{}<div class='sidebar'><p>Aside</p></div></div><footer><p>Foot</p></footer></body>"
+    for inner in ("<article><p>Text</p></article>", "<h1>Text</h1>"):
+        assert [t for t, _ in blocks(wrapped.format(inner))] == ["Text"]
+    assert [t for t, _ in blocks("<p>Text</p><div class='comments'><p>A much longer comment</p></div>")] == ["Text"]
+    pages = [(i, "http://h.org/", f"<article><p>We use a notice on all pages</p><p>Story number {i} of this site</p></article>") for i in range(6)]
+    texts = {r.page_id: r.text for r in main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert texts == {i: f"Story number {i} of this site" for i in range(6)}
+
+
 def test_url_verdicts_are_exact(spark):
     urls = ["HTTP://A.Example.com/en/x?q", "http://www.example.com/en/", "http://x.net/de/", "http://bad7.net/", "http://good7.net#/es/", None, "nothing"]
     many = [f"http://{k}{i}.org/" for i in range(3000) for k in ("bad", "good")]
