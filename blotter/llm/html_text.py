@@ -3,8 +3,8 @@
 A page is cut into blocks, one for each innermost block element.  Parts whose
 name or class says that they are no article text (menus, adverts, forms, ...)
 go, unless they contain the article.  The subtrees of all other blocks are
-hashed and counted per host in Spark, and those that recur on many of the
-host's pages are its template and are deleted.  A recurring subtree's parts
+hashed and counted per host in Spark, and those that recur beside different
+texts are the site's template and are deleted.  A recurring subtree's parts
 recur at least as often as it does, so deleting the innermost recurring blocks
 deletes every larger one too.
 """
@@ -144,6 +144,12 @@ def blocks(html: str | None) -> list[tuple[str, tuple[int, bool]]]:
     return [(t, (xxhash.xxh64_intdigest(f"{tag}\0{t}") - (1 << 63), bool(holds) and tag in (*PROSE, "article", "main"))) for tag, t in shown]
 
 
+def _beside(page: list[tuple[str, tuple[int, bool]]]) -> list[int]:
+    """For each block the hash of the longest other one, which tells different pages from copies of one page."""
+    longest = sorted({h: len(t) for t, (h, _) in page}.items(), key=lambda x: (-x[1], x[0]))[:2]
+    return [next((other for other, _ in longest if other != h), 0) for _, (h, _) in page]
+
+
 def main_text(
     pages: DataFrame,
     page_id: str = "page_id",
@@ -155,36 +161,37 @@ def main_text(
 ) -> DataFrame:
     """The main text of every page: (page_id, url, text).
 
-    A block goes when its subtree is on at least ``min_pages`` pages
-    of the host that are ``min_share`` of the host's pages or more.
+    A block goes when its subtree is on at least ``min_pages`` different pages
+    of the host that are ``min_share`` of the host's different pages or more.
     Headings and paragraphs in an <article> or <main> must be on ``prose_share``
     of them, as articles may well have a sentence in common.
-    Character references are decoded, white space
+    Copies of a page count once: pages with the same longest text beside a
+    block are one page to it.  Character references are decoded, white space
     within a block becomes one space, and blocks are joined by a line break.
 
     A NULL page, or one without text, has an empty text.  A NULL url has the
-    empty host; repeated rows each count as a page.
+    empty host; repeated rows each keep their own row.
     """
     kinds = {c: pages.select(c).schema[0].dataType.simpleString() for c in (page_id, url)}
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("text", pa.string()), ("subtree", pa.int64()), ("prose", pa.bool_())]))
+        kind = pa.list_(pa.struct([("text", pa.string()), ("subtree", pa.int64()), ("prose", pa.bool_()), ("beside", pa.int64())]))
         for batch in batches:
-            parsed = [[{"text": t, "subtree": h, "prose": p} for t, (h, p) in blocks(x)] for x in batch.column(3).to_pylist()]
+            cut = [blocks(x) for x in batch.column(3).to_pylist()]
+            parsed = [[{"text": t, "subtree": h, "prose": p, "beside": o} for (t, (h, p)), o in zip(page, _beside(page), strict=True)] for page in cut]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(parsed, kind)], ["page_id", "url", "host", "blocks"])
 
     host, _ = url_parts(F.col(url))
     parsed = written(
         pages.select(page_id, url, host.alias("host"), html)
-        .mapInArrow(parse, f"page_id {kinds[page_id]}, url {kinds[url]}, host string, blocks array<struct<text: string, subtree: long, prose: boolean>>")
-        .withColumn("row", F.monotonically_increasing_id()),
+        .mapInArrow(parse, f"page_id {kinds[page_id]}, url {kinds[url]}, host string, blocks array<struct<text: string, subtree: long, prose: boolean, beside: long>>"),
         "page-blocks",
     )
-    sizes = parsed.groupBy("host").agg(F.count("*").alias("pages"))
+    sizes = parsed.groupBy("host").agg(F.count_distinct(F.xxhash64("blocks.subtree")).alias("pages"))
     template = (
-        parsed.select("row", "host", F.explode("blocks").alias("b"))
+        parsed.select("host", F.explode("blocks").alias("b"))
         .groupBy("host", F.col("b.subtree").alias("subtree"))
-        .agg(F.count_distinct("row").alias("n"), F.max("b.prose").alias("prose"))
+        .agg(F.count_distinct("b.beside").alias("n"), F.max("b.prose").alias("prose"))
         .where(F.col("n") >= min_pages)
         .join(sizes, "host")
         .where(F.col("n") >= F.when(F.col("prose"), prose_share).otherwise(min_share) * F.col("pages"))

@@ -143,6 +143,13 @@ def test_names_of_wrappers_keep_the_article_and_recurring_prose_goes(spark):
     assert texts == {i: f"Story number {i} of this site" for i in range(6)}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    copy = "<div>One text</div><ul><li>and its list</li></ul>"
+    pages = [(i, "http://h.org/", copy if i < 6 else f"<div>Other text {i}</div>") for i in range(12)]
+    texts = {r.page_id: r.text for r in main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert texts == {i: "One text\nand its list" if i < 6 else f"Other text {i}" for i in range(12)}
+
+
 def test_url_verdicts_are_exact(spark):
     urls = ["HTTP://A.Example.com/en/x?q", "http://www.example.com/en/", "http://x.net/de/", "http://bad7.net/", "http://good7.net#/es/", None, "nothing"]
     many = [f"http://{k}{i}.org/" for i in range(3000) for k in ("bad", "good")]
