@@ -95,16 +95,21 @@ def is_listed(key: Column, levels: list[list[int]]) -> Column:
     return answer
 
 
-def judged(pages: DataFrame, listed: Column, rules: Sequence[tuple[str, str, str]] = RULES, url: str = "url") -> DataFrame:
+def judged(pages: DataFrame, listed: DataFrame | Column, rules: Sequence[tuple[str, str, str]] = RULES, url: str = "url") -> DataFrame:
     """``pages`` with host, path, rule and verdict of each URL.
 
-    ``listed`` is a condition on the column ``key``, a host, that says whether
-    the host is on the list.  NULL URLs and those without ``://`` have an
+    ``listed`` is a table with the listed hosts in its column ``host``, in any
+    case and as often as they come, or a condition on the column ``key``, a
+    host, that says whether the host is on the list.  NULL URLs and those without ``://`` have an
     empty host and path, which no rule fits.  Columns of ``pages`` that have
     one of the new names are replaced.
     """
     host, path = url_parts(F.col(url))
-    keys = written(pages.select(host.alias("key")).distinct().select("key", F.coalesce(listed, F.lit(False)).alias("listed")), "hosts")
+    hosts = pages.select(host.alias("key")).distinct()
+    if isinstance(listed, DataFrame):
+        names = listed.select(F.translate("host", ascii_uppercase, ascii_lowercase).alias("key")).distinct()
+        hosts, listed = hosts.join(names.withColumn("on_list", F.lit(True)), "key", "left"), F.col("on_list")
+    keys = written(hosts.select("key", F.coalesce(listed, F.lit(False)).alias("listed")), "hosts")
     levels = cascade(keys)
     name, verdict = rule_for(host, path, rules)
     return pages.withColumns(

@@ -161,6 +161,12 @@ def test_url_verdicts_are_exact(spark):
     assert all((r.verdict == "block") == r.host.startswith("bad") for r in rows[7:])
 
 
+def test_hosts_of_a_table_are_blocked(spark):
+    pages = spark.createDataFrame([("http://poker-win.example.org/a",), ("http://casino.example.org/",), (None,)], "url string")
+    hosts = spark.createDataFrame([("Poker-Win.example.org",), ("poker-win.example.org",), ("elsewhere.org",), (None,)], "host string")
+    assert [(r.url, r.verdict) for r in judged(pages, hosts).collect()] == [(pages.first().url, "block"), ("http://casino.example.org/", "allow"), (None, "allow")]
+
+
 def test_personal_data_and_terms_that_reveal_it(spark):
     # Made-up people and numbers.
     rows = [(i, f"{prose(i, 30)} nickname kim@example.com {prose(i + 50, 30)}") for i in range(4)]
