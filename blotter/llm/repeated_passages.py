@@ -39,69 +39,71 @@ COVER = [0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109]
 #: Bytes of text in a part, which is searched at once, and in a range of names.
 PART = 4 << 20
 RANGE = 32 << 20
+BLOCK = 1 << 15
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def names(data: np.ndarray, length: int, at: np.ndarray | None = None) -> np.ndarray:
-    """A 64-bit name for each string of ``length`` (more than four) bytes; equal strings have equal names.
+def names(data: np.ndarray, length: int, at: np.ndarray) -> np.ndarray:
+    """A 64-bit name for each string of ``length`` (more than four) bytes that starts at one of the ascending places ``at``."""
+    out = np.empty(len(at), np.uint64)
+    words = np.ndarray(max(len(data) - 3, 0), "<u4", np.ascontiguousarray(data), strides=(1,))
+    # Blocks of this size stay in a processor's cache.
+    edges = np.searchsorted(at, np.arange(0, len(data) + BLOCK, BLOCK))
+    for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+        if a < b:
+            out[a:b] = _names(words[i * BLOCK : (i + 1) * BLOCK + length - 4].astype(np.uint64), length, at[a:b] - i * BLOCK)
+    return out
 
-    ``at`` limits the last step to some places; without it there is one name for every place.
-    """
-    if len(data) < length:
-        return np.empty(0, np.uint64)
-    out = np.ndarray(len(data) - 3, "<u4", np.ascontiguousarray(data), strides=(1,)).astype(np.uint64)
+
+def _names(pieces: np.ndarray, length: int, at: np.ndarray) -> np.ndarray:
     width = 4
-    while width < length:
-        step = min(width, -(-(length - width) // 2))
+    while True:
         last = min(2 * width, length - width)
-        final = last + width == length
-        n = len(out) - last
-        if final and at is not None:
-            one, two, three = out[at], out[at + step], out[at + last]
-        else:
-            one, two, three = out[:n], out[step : step + n], out[last:]
-        out = mix((one * _A + two) * _B + three)
+        step = (last + 1) // 2
+        if width + last == length:
+            return mix((pieces[at] * _A + pieces[at + step]) * _B + pieces[at + last])
+        n = len(pieces) - last
+        longer = pieces[:n] * _A
+        longer += pieces[step : step + n]
+        longer *= _B
+        longer += pieces[last:]
+        pieces = longer ^ (longer >> np.uint64(31))
         width += last
-    return out
-
-
-def _text_ends(ends: np.ndarray, at: np.ndarray) -> np.ndarray:
-    return ends[np.searchsorted(ends, at, "right")]
 
 
 def _sampled(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sampled places of a part and the names of their prefixes, 32 bits of them within a range."""
+    """The sampled places of a part and the names of the prefixes there."""
     length -= PERIOD - 1
     at = (np.arange(0, len(data), PERIOD)[:, None] + np.array(COVER)).reshape(-1)
-    at = at[at + length <= len(data)]
-    at = at[at + length <= _text_ends(ends, at)]
+    at = at[at < len(data)]
+    at = at[at + length <= ends[np.searchsorted(ends, at, "right")]]
     return at, names(data, length, at)
 
 
 def _remaining(data: np.ndarray, ends: np.ndarray, length: int, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places from which a repeated sampled place is near, and the names of the whole strings there."""
-    n = len(data) - length + 1
-    if n <= 0 or not len(repeated):
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
     near = np.zeros(len(data) + 1, np.int32)
     np.add.at(near, np.maximum(repeated - PERIOD + 1, 0), 1)
-    np.add.at(near, repeated + 1, -1)
-    at = np.flatnonzero(np.cumsum(near[:n]) > 0)
-    at = at[at + length <= _text_ends(ends, at)]
+    near[repeated + 1] -= 1
+    # No string starts where its text is too short for it.
+    starts = np.concatenate([[0], ends[:-1]])
+    np.add.at(near, np.maximum(ends - length + 1, starts), -PERIOD)
+    np.add.at(near, ends, PERIOD)
+    at = np.flatnonzero(np.cumsum(near[:-1]) > 0)
     return at, names(data, length, at)
 
 
 class _Sorted:
-    """The distinct names of a part in order, cut into ``1 << bits`` ranges."""
+    """The distinct names of a part in order, cut into ``1 << bits`` ranges; ``short`` keeps 32 bits within a range."""
 
     def __init__(self, found: np.ndarray, bits: int, short: bool):
-        if short:
-            found = found >> np.uint64(32 - bits)
-        size = 32 + bits if short else 64
+        self.found = found >> np.uint64(32 - bits) if short else found
         self.kind = "<u4" if short else "<u8"
-        self.names, self.place, self.counts = np.unique(found, return_inverse=True, return_counts=True)
-        inner = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(size - bits)
+        names_in_order = np.sort(self.found)
+        self.first = _changes(names_in_order)
+        self.names = names_in_order[self.first]
+        inner = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(32 if short else 64 - bits)
         self.edges = np.concatenate([[0], np.searchsorted(self.names, inner), [len(self.names)]])
 
     def pieces(self) -> Iterator[tuple[int, bytes]]:
@@ -111,11 +113,20 @@ class _Sorted:
 
     def repeated(self, answers: list[dict] | None) -> np.ndarray:
         """For each name as it was given: does it occur again, here or in another part?"""
-        again = self.counts > 1
+        again = np.diff(np.append(np.flatnonzero(self.first), len(self.found))) > 1
         for answer in answers or []:
             a, b = self.edges[answer["range"] : answer["range"] + 2]
             again[a:b] |= np.unpackbits(np.frombuffer(answer["again"], np.uint8), count=b - a).astype(bool)
-        return again[self.place]
+        out = np.empty(len(self.found), bool)
+        out[np.argsort(self.found)] = again[np.cumsum(self.first) - 1]
+        return out
+
+
+def _changes(ordered: np.ndarray) -> np.ndarray:
+    """Where a value differs from the one before it."""
+    out = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=out[1:])
+    return out
 
 
 def _compared(names_sent: DataFrame, short: bool) -> DataFrame:
@@ -125,11 +136,10 @@ def _compared(names_sent: DataFrame, short: bool) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         sent = [np.frombuffer(x.as_buffer(), kind) for x in table["names"]]
         every = np.concatenate(sent)
-        order = np.argsort(every, kind="stable")
-        equal = every[order[1:]] == every[order[:-1]]
-        again = np.zeros(len(every), bool)
-        again[order[1:]] |= equal
-        again[order[:-1]] |= equal
+        order = np.argsort(every)
+        first = _changes(every[order])
+        again = np.empty(len(every), bool)
+        again[order] = ~first | ~np.append(first[1:], True)
         bits = [np.packbits(x).tobytes() for x in np.split(again, np.cumsum([len(x) for x in sent])[:-1])]
         return pa.table({"part": table["part"], "range": table["range"], "again": pa.array(bits, pa.binary())})
 
