@@ -38,7 +38,7 @@ COVER = [0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109]
 
 #: Bytes of text in a part, which is searched at once, and in a range of names.
 PART = 4 << 20
-RANGE = 32 << 20
+RANGE = 16 << 20
 BLOCK = 1 << 15
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -90,7 +90,7 @@ def _remaining(data: np.ndarray, ends: np.ndarray, length: int, repeated: np.nda
     starts = np.concatenate([[0], ends[:-1]])
     np.add.at(near, np.maximum(ends - length + 1, starts), -PERIOD)
     np.add.at(near, ends, PERIOD)
-    at = np.flatnonzero(np.cumsum(near[:-1]) > 0)
+    at = np.flatnonzero(np.cumsum(near[:-1], dtype=np.int32) > 0)
     return at, names(data, length, at)
 
 
@@ -109,7 +109,7 @@ class _Sorted:
     def pieces(self) -> Iterator[tuple[int, bytes]]:
         for i, (a, b) in enumerate(zip(self.edges[:-1], self.edges[1:], strict=True)):
             if b > a:
-                yield i, self.names[a:b].astype(self.kind).tobytes()
+                yield i, _by_byte(self.names[a:b].astype(self.kind))
 
     def repeated(self, answers: list[dict] | None) -> np.ndarray:
         """For each name as it was given: does it occur again, here or in another part?"""
@@ -122,6 +122,16 @@ class _Sorted:
         return out
 
 
+def _by_byte(ordered: np.ndarray) -> bytes:
+    """All lowest bytes, then the next ones and so on: the highest hardly change in ordered names and so compress well."""
+    return ordered.view(np.uint8).reshape(-1, ordered.itemsize).T.tobytes()
+
+
+def _from_bytes(data: pa.Buffer, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
+
+
 def _changes(ordered: np.ndarray) -> np.ndarray:
     """Where a value differs from the one before it."""
     out = np.ones(len(ordered), bool)
@@ -134,7 +144,7 @@ def _compared(names_sent: DataFrame, short: bool) -> DataFrame:
     kind = "<u4" if short else "<u8"
 
     def compare(table: pa.Table) -> pa.Table:
-        sent = [np.frombuffer(x.as_buffer(), kind) for x in table["names"]]
+        sent = [_from_bytes(x.as_buffer(), kind) for x in table["names"]]
         every = np.concatenate(sent)
         order = np.argsort(every)
         first = _changes(every[order])
@@ -231,7 +241,7 @@ def _cut(ids: pa.Array, data: np.ndarray, ends: np.ndarray, at: np.ndarray, leng
     cover = np.zeros(len(data) + 1, np.int32)
     cover[at] += 1
     cover[at + length] -= 1
-    gone = np.cumsum(cover[:-1]) > 0
+    gone = np.cumsum(cover[:-1], dtype=np.int32) > 0
     starts = np.concatenate([[0], ends[:-1]])
     # A stretch begins where the byte before is kept or belongs to another text.
     first, last = gone.copy(), gone.copy()
