@@ -1,6 +1,8 @@
 """Relational building blocks: joins, grouping, ranking and nearest neighbour."""
 
 from blotter.operators.aggregates import count_by, mean_and_count, one_per_key
+from blotter.operators.close import close_pairs, day_block
+from blotter.operators.components import components
 from blotter.operators.joins import (
     STRATEGY_HINTS,
     join_tables,
@@ -10,6 +12,7 @@ from blotter.operators.joins import (
     with_strategy,
 )
 from blotter.operators.nearest import nearest_neighbour
+from blotter.operators.outlines import with_outlines
 from blotter.operators.ranking import (
     bottom_k,
     extremes,
@@ -22,7 +25,10 @@ from blotter.operators.ranking import (
 __all__ = [
     "STRATEGY_HINTS",
     "bottom_k",
+    "close_pairs",
+    "components",
     "count_by",
+    "day_block",
     "extremes",
     "extremes_per_group",
     "join_tables",
@@ -35,5 +41,6 @@ __all__ = [
     "sized_broadcast",
     "top_k",
     "top_n_per_group",
+    "with_outlines",
     "with_strategy",
 ]
