@@ -1,13 +1,15 @@
 """Relational building blocks: joins, grouping, ranking and nearest neighbour."""
 
 from blotter.operators.aggregates import count_by, mean_and_count, one_per_key
-from blotter.operators.close import close_pairs, day_block
+from blotter.operators.close import close_pairs, day_block, with_reach
 from blotter.operators.components import components
+from blotter.operators.itemsets import frequent_sets
 from blotter.operators.joins import (
     STRATEGY_HINTS,
     join_tables,
     lookup,
     row_bytes,
+    since_join,
     sized_broadcast,
     with_strategy,
 )
@@ -31,6 +33,7 @@ __all__ = [
     "day_block",
     "extremes",
     "extremes_per_group",
+    "frequent_sets",
     "join_tables",
     "lookup",
     "mean_and_count",
@@ -38,9 +41,11 @@ __all__ = [
     "number_rows",
     "one_per_key",
     "row_bytes",
+    "since_join",
     "sized_broadcast",
     "top_k",
     "top_n_per_group",
     "with_outlines",
+    "with_reach",
     "with_strategy",
 ]

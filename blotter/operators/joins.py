@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -153,3 +153,15 @@ def lookup(
             ).otherwise(F.lit(True))
         )
     return joined
+
+
+def since_join(facts: DataFrame, history: DataFrame, on: str, at: str, since: str) -> DataFrame:
+    """Attach to each fact the latest ``history`` row of its ``on`` key that is not after it.
+
+    ``history`` has at most one row per key and ``since``.  Each of them holds until the
+    key's next one, so a fact meets one row at most; facts before the first are dropped.
+    """
+    until = F.lead(since).over(Window.partitionBy(on).orderBy(since))
+    held = sized_broadcast(history.withColumn("_until", until))
+    holds = (facts[on] == held[on]) & (facts[at] >= held[since]) & (held["_until"].isNull() | (facts[at] < held["_until"]))
+    return facts.join(held, holds).drop(held[on], held[since], held["_until"])

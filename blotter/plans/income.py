@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import descent_label, is_known, parse_amount, year_range
-from blotter.operators import count_by, extremes_per_group, join_tables, one_per_key, sized_broadcast
+from blotter.operators import count_by, extremes_per_group, join_tables, one_per_key, since_join, sized_broadcast
 from blotter.plans.common import with_occurrence
 from blotter.plans.conversion import read_by_year
 from blotter.plans.sqlparts import (
@@ -30,7 +30,7 @@ from blotter.plans.sqlparts import (
     ZIP_PER_POINT,
 )
 from blotter.schemas import OLDER_EXPORT
-from blotter.sources import geocodes, incidents, incomes, older_incidents
+from blotter.sources import geocodes, incidents, incomes, older_incidents, read_table
 
 
 def zip_per_point_of(geo: DataFrame) -> DataFrame:
@@ -229,14 +229,19 @@ def incidents_by_income_quintile(spark: SparkSession, tables_dir: str, year: int
     row per ZIP code, a table bounded by the income table.
     """
     totals = zip_incident_counts_2015(spark, tables_dir, year)
-    w = Window.orderBy(F.col("median_income").asc(), F.col("zip_code").asc())
+    return income_bands(totals, [], bands)
+
+
+def income_bands(totals: DataFrame, within: list[str], bands: int) -> DataFrame:
+    """Number the ZIP codes of each ``within`` group by income and sum up ``bands`` equal-count bands."""
+    w = Window.partitionBy(*within)
     numbered = totals.select(
         "*",
-        F.row_number().over(w).alias("_i"),
-        F.count(F.lit(1)).over(Window.partitionBy()).alias("_n"),
+        F.row_number().over(w.orderBy(F.col("median_income").asc(), F.col("zip_code").asc())).alias("_i"),
+        F.count(F.lit(1)).over(w).alias("_n"),
     )
     banded = numbered.withColumn("quintile", (F.floor(F.lit(bands) * (F.col("_i") - 1) / F.col("_n")) + 1).cast("int"))
-    return banded.groupBy("quintile").agg(
+    return banded.groupBy(*within, "quintile").agg(
         F.count(F.lit(1)).alias("zip_count"),
         F.min("median_income").alias("min_income"),
         F.max("median_income").alias("max_income"),
@@ -244,6 +249,20 @@ def incidents_by_income_quintile(spark: SparkSession, tables_dir: str, year: int
     )
 
 
+def incidents_by_income_quintile_by_year(spark: SparkSession, tables_dir: str, bands: int = 5) -> DataFrame:
+    """Incidents of every year in bands of ZIP-code income, by the latest income estimate up to that year.
+
+    Incidents are counted per year and point before they meet a ZIP code.
+    """
+    rows = with_occurrence(incidents(spark, tables_dir)).where("occurred_on IS NOT NULL")
+    points = count_by(rows, F.col("year").cast("int").alias("year"), "lat", "lon", name="n")
+    zips = sized_broadcast(zip_per_point(spark, tables_dir).where("zip_code IS NOT NULL"), within=geocodes(spark, tables_dir))
+    counts = points.join(zips, ["lat", "lon"]).groupBy("year", "zip_code").agg(F.sum("n").alias("incident_count"))
+    amounts = read_table(spark, tables_dir, "incomes_by_year").select("zip_code", F.col("year").alias("since"), parse_amount("estimated_median_income").alias("median_income"))
+    history = one_per_key(amounts.where("median_income IS NOT NULL"), ["zip_code", "since"], ["median_income"], pick="max")
+    return income_bands(since_join(counts, history, "zip_code", "year", "since"), ["year"], bands)
+
+
 ZIP_PER_POINT_SQL = ZIP_PER_POINT
 
 PARSED_INCOMES_SQL = PARSED_INCOMES
@@ -318,3 +337,25 @@ SELECT CAST(floor(5 * (i - 1) / n) + 1 AS INTEGER) AS quintile, count(*) AS zip_
        CAST(sum(incident_count) AS BIGINT) AS incident_count
 FROM z GROUP BY 1
 """
+
+INCIDENTS_BY_INCOME_QUINTILE_BY_YEAR_SQL = f"""
+WITH amounts AS (
+  SELECT zip_code, year, TRY_CAST(nullif(regexp_replace(estimated_median_income, '[^0-9]', '', 'g'), '') AS BIGINT) AS amount FROM incomes_by_year
+),
+placed AS (
+  SELECT CAST(year(i.d) AS INTEGER) AS year, z.zip_code FROM (SELECT *, {DATE_OCC} AS d FROM ({ALL_INCIDENTS})) i
+  JOIN ({ZIP_PER_POINT}) z ON i.lat = z.lat AND i.lon = z.lon WHERE i.d IS NOT NULL AND z.zip_code IS NOT NULL
+),
+totals AS (SELECT year, zip_code, count(*) AS n FROM placed GROUP BY ALL),
+priced AS (
+  SELECT t.*, (SELECT max(a.amount) FROM amounts a WHERE a.zip_code = t.zip_code AND a.year = (
+    SELECT max(b.year) FROM amounts b WHERE b.zip_code = t.zip_code AND b.year <= t.year AND b.amount IS NOT NULL)) AS income
+  FROM totals t
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY income, zip_code) AS i, count(*) OVER (PARTITION BY year) AS of FROM priced WHERE income IS NOT NULL
+)
+SELECT year, CAST(floor(5 * (i - 1) / of) + 1 AS INTEGER) AS quintile, count(*) AS zip_count, min(income) AS min_income,
+       max(income) AS max_income, CAST(sum(n) AS BIGINT) AS incident_count
+FROM numbered GROUP BY ALL
+"""

@@ -8,14 +8,15 @@ large share of all rows costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import division_number, has_location, squeeze_spaces
 from blotter.operators import count_by, nearest_neighbour, sized_broadcast, top_n_per_group
+from blotter.plans.common import with_occurrence
 from blotter.plans.income import zip_per_point
-from blotter.plans.sqlparts import ALL_INCIDENTS, AREA_ID, LOCATED, ZIP_PER_POINT, haversine
-from blotter.session import shared_dir
+from blotter.plans.sqlparts import ALL_INCIDENTS, AREA_ID, DATE_OCC, LOCATED, ZIP_PER_POINT, haversine
+from blotter.session import shared_dir, written
 from blotter.sources import incidents
 
 
@@ -108,6 +109,39 @@ def missing_location_by_division(spark: SparkSession, tables_dir: str) -> DataFr
 
 _POINTS = f"SELECT lat, lon, count(*) AS incident_count FROM ({ALL_INCIDENTS}) WHERE {LOCATED} GROUP BY lat, lon"
 
+def emerging_hotspots(spark: SparkSession, tables_dir: str, least: int = 5, times: int = 2) -> DataFrame:
+    """Cells of a hundredth of a degree and months with ``times`` the incidents that the cell had per month in the year before.
+
+    Months without incidents count as 0 without being filled in: the window spans the
+    twelve months before by their number.  The first twelve months of the data lack a
+    full year before them and are left out.
+    """
+    rows = with_occurrence(incidents(spark, tables_dir).where(has_location("lat", "lon"))).where("occurred_on IS NOT NULL")
+    cell = [F.floor(F.col("lat") * 100).cast("int").alias("lat_cell"), F.floor(F.col("lon") * 100).cast("int").alias("lon_cell")]
+    months = written(count_by(rows, *cell, (F.col("year") * 12 + F.col("month") - 1).alias("at")), "cell-months")
+    first = months.agg(F.min("at")).first()[0]
+    year_before = Window.partitionBy("lat_cell", "lon_cell").orderBy("at").rangeBetween(-12, -1)
+    counted = months.withColumn("prior_count", F.coalesce(F.sum("incident_count").over(year_before), F.lit(0)))
+    rising = counted.where((F.col("at") >= (first or 0) + 12) & (F.col("incident_count") >= least) & (F.col("incident_count") * 12 >= F.col("prior_count") * times))
+    year, month = F.floor(F.col("at") / 12).cast("int"), (F.col("at") % 12 + 1).cast("int")
+    return rising.select("lat_cell", "lon_cell", year.alias("year"), month.alias("month"), "incident_count", "prior_count")
+
+
+def recover_missing_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows without coordinates, with the point that most located rows at the same address have.
+
+    Located rows are counted per address and point first, so the join meets one row per
+    address.  Ties go to the smallest latitude, then longitude; without a located row at
+    the address, or without an address, the coordinates stay NULL.
+    """
+    rows = incidents(spark, tables_dir).select("dr_no", squeeze_spaces("location").alias("address"), "lat", "lon")
+    points = count_by(rows.where(has_location("lat", "lon") & (F.col("address") != "")), "address", "lat", "lon", name="n")
+    best = points.groupBy("address").agg(F.min(F.struct((-F.col("n")).alias("less"), "lat", "lon")).alias("best"))
+    missing = rows.where(~has_location("lat", "lon")).select("dr_no", "address")
+    support = F.coalesce(-F.col("best.less"), F.lit(0)).alias("support_count")
+    return missing.join(best, "address", "left").select("dr_no", "address", "best.lat", "best.lon", support)
+
+
 BUSIEST_LOCATIONS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY incident_count DESC, lat, lon) AS INTEGER) AS rank, lat, lon, incident_count
 FROM ({_POINTS}) QUALIFY rank <= 10
@@ -145,3 +179,24 @@ SELECT {AREA_ID} AS area_id, count(*) AS incident_count,
        sum(CASE WHEN {LOCATED} THEN 0 ELSE 1 END) / count(*) AS missing_share
 FROM ({ALL_INCIDENTS}) GROUP BY 1
 """
+
+EMERGING_HOTSPOTS_SQL = f"""
+WITH m AS (
+  SELECT CAST(floor(lat * 100) AS INTEGER) AS lat_cell, CAST(floor(lon * 100) AS INTEGER) AS lon_cell, year(d) * 12 + month(d) - 1 AS k, count(*) AS n
+  FROM (SELECT *, {DATE_OCC} AS d FROM ({ALL_INCIDENTS})) WHERE {LOCATED} AND d IS NOT NULL GROUP BY ALL
+),
+p AS (
+  SELECT a.lat_cell, a.lon_cell, a.k, a.n, CAST(coalesce(sum(b.n), 0) AS BIGINT) AS prior
+  FROM m a LEFT JOIN m b ON a.lat_cell = b.lat_cell AND a.lon_cell = b.lon_cell AND b.k BETWEEN a.k - 12 AND a.k - 1 GROUP BY ALL
+)
+SELECT lat_cell, lon_cell, k // 12 AS year, k % 12 + 1 AS month, n AS incident_count, prior AS prior_count
+FROM p WHERE n >= 5 AND n * 12 >= 2 * prior AND k >= (SELECT min(k) + 12 FROM m)
+"""
+
+RECOVER_MISSING_LOCATIONS_SQL = f"""
+WITH r AS (SELECT dr_no, regexp_replace(trim(location, ' '), ' +', ' ', 'g') AS address, lat, lon, {LOCATED} AS located FROM ({ALL_INCIDENTS})),
+p AS (SELECT address, lat, lon, count(*) AS n FROM r WHERE located AND address <> '' GROUP BY ALL),
+best AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY address ORDER BY n DESC, lat, lon) = 1)
+SELECT r.dr_no, r.address, b.lat, b.lon, coalesce(b.n, 0) AS support_count FROM r LEFT JOIN best b ON r.address = b.address
+WHERE r.located IS NOT TRUE
+"""

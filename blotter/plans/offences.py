@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import descent_label, division_number, is_firearm, split_codes
-from blotter.operators import count_by, top_n_per_group
+from blotter.operators import count_by, frequent_sets, top_n_per_group
 from blotter.plans.common import with_occurrence
 from blotter.plans.sqlparts import ALL_INCIDENTS, AREA_ID, DATE_OCC, DESCENT_LABEL, FIREARM
 from blotter.sources import incidents
@@ -48,6 +48,16 @@ def method_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def frequent_method_sets(spark: SparkSession, tables_dir: str, one_in: int = 200) -> DataFrame:
+    """Combinations of method codes that at least one in ``one_in`` rows with codes hold, and their lift.
+
+    A lift above 1 means that the codes go together more often than chance would have it.
+    """
+    rows = incidents(spark, tables_dir).select(split_codes("mocodes").alias("codes"))
+    found = frequent_sets(rows, "codes", one_in).where(F.size("items") > 1)
+    return found.select(F.array_join("items", " ").alias("method_codes"), F.size("items").alias("code_count"), F.col("row_count").alias("incident_count"), "lift")
+
+
 def descent_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Victims per descent code over both exports, with the code's readable label."""
     df = incidents(spark, tables_dir).select("vict_descent").where(F.col("vict_descent").isNotNull())
@@ -132,3 +142,18 @@ SELECT CAST(year(d) AS INTEGER) AS year, count(*) AS incident_count, count(*) FI
        count(*) FILTER (WHERE {FIREARM}) / count(*) AS firearm_share
 FROM ({_D}) WHERE d IS NOT NULL GROUP BY 1
 """
+
+FREQUENT_METHOD_SETS_SQL = f"""
+WITH RECURSIVE r AS MATERIALIZED (
+  SELECT row_number() OVER () AS id, list_sort(list_distinct(string_split_regex(trim(mocodes, ' '), ' +'))) AS codes
+  FROM ({ALL_INCIDENTS}) WHERE trim(mocodes, ' ') <> ''
+),
+c AS MATERIALIZED (SELECT id, unnest(codes) AS code FROM r),
+n AS (SELECT count(*) AS n FROM r),
+share AS MATERIALIZED (SELECT code, count(*) / (SELECT n FROM n) AS share FROM c GROUP BY code),
+held AS (SELECT id, [code] AS s FROM c UNION ALL SELECT held.id, list_append(s, code) FROM held JOIN c ON c.id = held.id AND code > s[-1]),
+kept AS (SELECT s, count(*) AS k FROM held WHERE len(s) > 1 GROUP BY s HAVING count(*) * 200 >= (SELECT n FROM n))
+SELECT array_to_string(s, ' ') AS method_codes, CAST(len(s) AS INTEGER) AS code_count, k AS incident_count,
+       k / (SELECT n FROM n) / (SELECT product(share) FROM share WHERE list_contains(s, code)) AS lift
+FROM kept
+"""

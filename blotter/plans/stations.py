@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import division_number, has_location, haversine_km, is_firearm
-from blotter.operators import join_tables, lookup, one_per_key, sized_broadcast
+from blotter.operators import count_by, join_tables, lookup, one_per_key, sized_broadcast, with_reach
 from blotter.plans.sqlparts import ALL_INCIDENTS, AREA_ID, FIREARM, LOCATED, haversine
-from blotter.sources import conform, incidents, read_csv, stations, union_all
+from blotter.session import written
+from blotter.sources import conform, geocodes, incidents, read_csv, stations, union_all
 
 STATION_ROWS_BOUND = 100_000
 # Stations that may become part of an expression.
@@ -198,6 +199,36 @@ def division_station_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def additional_station_sites(spark: SparkSession, tables_dir: str, sites: int = 3) -> DataFrame:
+    """The ZIP codes where further stations would most shorten the way from firearm incidents, chosen one by one.
+
+    A ZIP code's site is the middle of its geocoded points.  Each choice is one
+    aggregate over the distinct incident points: a point counts for the sites that
+    are nearer than its nearest station or chosen site, which are found by a grid.
+    """
+    rows = located_firearm_rows(incidents(spark, tables_dir))
+    nearest = F.array_min(_station_distances(spark, tables_dir))["distance_km"]
+    points = written(count_by(rows, "lat", "lon", name="n").withColumn("km", nearest), "firearm-points")
+    middle = geocodes(spark, tables_dir).where("zip_code IS NOT NULL").distinct().groupBy("zip_code").agg(F.avg("lat").alias("site_lat"), F.avg("lon").alias("site_lon"))
+    candidates = written(middle, "station-candidates")
+    # ZIP codes with the same middle get the same gain.
+    spots = candidates.select("site_lat", "site_lon").distinct()
+
+    chosen: list[tuple] = []
+    while len(chosen) < sites:
+        furthest = points.agg(F.max("km")).first()[0] or 0.0
+        nearer = with_reach(points, spots, max(furthest, 1e-3)).where("site_km < km")
+        gains = nearer.groupBy("site_lat", "site_lon").agg(F.sum(F.col("n") * (F.col("km") - F.col("site_km"))).alias("gain"))
+        left = candidates.where(~F.col("zip_code").isin([c[1] for c in chosen])).join(gains, ["site_lat", "site_lon"], "left")
+        best = left.orderBy(F.desc(F.coalesce("gain", F.lit(0.0))), "zip_code").first()
+        if best is None:
+            break
+        points = points.withColumn("km", F.least("km", haversine_km("lat", "lon", F.lit(best["site_lat"]), F.lit(best["site_lon"]))))
+        mean = points.agg(F.sum(F.col("n") * F.col("km")) / F.sum("n")).first()[0]
+        chosen.append((len(chosen) + 1, best["zip_code"], best["site_lat"], best["site_lon"], mean))
+    return spark.createDataFrame(chosen, "site_rank int, zip_code string, lat double, lon double, mean_distance_km double")
+
+
 def division_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each division number with every name the exports use for it and its station's name."""
     df = incidents(spark, tables_dir).select(division_number("area").alias("area_id"), "area_name")

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 
@@ -7,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("incidents_2010_2019", "incidents_2020_on", "geocodes", "incomes", "stations")
+TABLES = ("incidents_2010_2019", "incidents_2020_on", "geocodes", "incomes", "stations", "incomes_by_year", "division_boundaries")
 
 
 @pytest.fixture(scope="session")
@@ -57,8 +58,15 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def canonical(rows, digits: int = 6):
-    """Rows as sorted tuples with floats rounded, for order-free comparison."""
+    """Rows as sorted tuples with floats rounded, for order-free comparison.
+
+    Floats of a million or more keep as many significant digits as those just below.
+    """
+
+    def rounded(v: float) -> float:
+        return round(v, digits - max(0, int(math.log10(abs(v))) - 5)) if abs(v) >= 1e6 else round(v, digits)
+
     out = []
     for r in rows:
-        out.append(tuple(round(v, digits) if isinstance(v, float) else v for v in r))
+        out.append(tuple(rounded(v) if isinstance(v, float) else v for v in r))
     return sorted(out, key=repr)
