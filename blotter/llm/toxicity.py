@@ -21,29 +21,35 @@ from blotter.llm.words import PLAIN_WORDS, Words, chunked, mix, prefix_hashes
 
 FEATURE_BITS = 20
 STEMS = (4, 5, 6, 7)
+ROWS = 1000
 
 
-def _features(texts: list[str | None]) -> Iterator[np.ndarray]:
-    """The distinct features of each text, as places in the weight table."""
-    for _, part in chunked(texts):
-        words = Words(part, PLAIN_WORDS)
-        kinds = [words.hashes, *(mix(prefix_hashes(words, n) + np.uint64(n)) for n in STEMS)]
-        places = np.stack([(h >> np.uint64(64 - FEATURE_BITS)).astype(np.int32) for h in kinds], axis=1)
-        for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True):
-            yield np.unique(places[a:b])
+def _features(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The distinct features of each text, as places in the weight table; few texts are Python strings at a time."""
+    for i in range(0, len(texts), ROWS):
+        for _, part in chunked(texts.slice(i, ROWS).to_pylist()):
+            words = Words(part, PLAIN_WORDS)
+            kinds = [words.hashes, *(mix(prefix_hashes(words, n) + np.uint64(n)) for n in STEMS)]
+            places = np.stack([(h >> np.uint64(64 - FEATURE_BITS)).astype(np.int32) for h in kinds], axis=1)
+            for a, b in zip(words.bounds[:-1], words.bounds[1:], strict=True):
+                yield np.unique(places[a:b])
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _telling(positive: DataFrame, unlabelled: DataFrame, n_positive: int, n_unlabelled: int, least: float = 7, most: int = 400) -> np.ndarray:
-    """The features that toxic texts have far more often than unlabelled ones, by their standard score."""
+def _telling(positive: DataFrame, unlabelled: DataFrame, n_positive: int, n_unlabelled: int, prior: float, times: float = 5, share: float = 0.02) -> np.ndarray:
+    """The features that are ``times`` as frequent in toxic texts as in unlabelled ones, and in that ``share`` of them.
+
+    Shares are smoothed by half a text, so the rule is the same for few and for many examples.
+    Unlabelled texts hold toxic ones too, so a feature can't be more than 1 / ``prior`` times as
+    frequent; three quarters of that are enough.
+    """
+    times = min(times, 0.75 / prior)
     seen = _counts(positive, np.ones(1 << FEATURE_BITS, bool))
     expected = _counts(unlabelled, seen >= 3) * (n_positive / n_unlabelled)
-    score = (seen - expected) / np.sqrt(expected + 1)
-    found = np.flatnonzero((score > least) & (seen >= 3))
-    return found[np.argsort(-score[found], kind="stable")][:most]
+    return np.flatnonzero((seen + 0.5 >= times * (expected + 0.5)) & (seen >= max(3, share * n_positive)))
 
 
 def _counts(texts: DataFrame, wanted: np.ndarray) -> np.ndarray:
@@ -53,7 +59,7 @@ def _counts(texts: DataFrame, wanted: np.ndarray) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << FEATURE_BITS, np.int64)
         for batch in batches:
-            for f in _features(batch.column(0).to_pylist()):
+            for f in _features(batch.column(0)):
                 total[f] += 1
         used = np.flatnonzero((total > 0) & shared.value)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["feature", "n"])
@@ -72,7 +78,7 @@ def _matrix(texts: DataFrame, features: np.ndarray) -> np.ndarray:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = [shared.value[f] for f in _features(batch.column(0).to_pylist())]
+            places = [shared.value[f] for f in _features(batch.column(0))]
             yield pa.RecordBatch.from_arrays([pa.array([p[p >= 0] for p in places], pa.list_(pa.int32()))], ["features"])
 
     lists = texts.select("text").mapInArrow(read, "features array<int>").toArrow()["features"]
@@ -128,8 +134,9 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, learn: Col
     n_positive, n_unlabelled = positive.count(), unlabelled.count()
     if not n_positive or not n_unlabelled:
         return None
-    features = _telling(positive, unlabelled, n_positive, n_unlabelled)
-    w = fit(_matrix(positive, features), _matrix(unlabelled, features), min(max(toxic / n, 0.001), 0.9))
+    prior = min(max(toxic / n, 0.001), 0.9)
+    features = _telling(positive, unlabelled, n_positive, n_unlabelled, prior)
+    w = fit(_matrix(positive, features), _matrix(unlabelled, features), prior)
     out = np.zeros((1 << FEATURE_BITS) + 1, np.float32)
     out[features], out[-1] = w[:-1], w[-1]
     return out
@@ -153,7 +160,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
             if w is None:
                 scores = np.zeros(len(batch))
             else:
-                sums = [float(w[f].sum()) for f in _features(batch.column(1).to_pylist())]
+                sums = [float(w[f].sum()) for f in _features(batch.column(1))]
                 scores = _sigmoid(np.array(sums, np.float64) + w[-1])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
