@@ -14,14 +14,14 @@ leave no partial files, and any store that Spark writes can hold them.
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,6 +54,10 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out
 
 
+#: Two white spaces in a row, or a space at the end.
+_RUNS = r"[\x09-\x0D\x1C-\x1F\x{85}\p{Z}]{2}| $"
+
+
 class Encoder:
     """Encodes texts as the tokenizer does, each distinct word once.
 
@@ -62,6 +66,7 @@ class Encoder:
     spaces in a row, or a space at the end, go to the tokenizer whole.
     """
 
+    #: Beyond so many words, the less frequent half is forgotten.
     MOST = 1_000_000
 
     def __init__(self, path: str):
@@ -71,51 +76,73 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         size = self.tokenizer.get_vocab_size()
         self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
-        self.forget()
-
-    def forget(self) -> None:
         self.place: dict[str, int] = {}
-        self.ids, self.ends = array("I"), array("Q", [0])
+        self.uses = np.zeros(0, np.int64)
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def whole(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some texts, one after the other, and the number of each text's."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+
+    def forget(self) -> None:
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: self.MOST // 2])
+        words = list(self.place)
+        self.place = {words[k]: i for i, k in enumerate(kept.tolist())}
+        starts, sizes = self.ends[kept], np.diff(self.ends)[kept]
+        self.ids, self.ends = self.ids[_stretches(starts, sizes)], np.append(0, np.cumsum(sizes))
+        self.uses = self.uses[kept] // 2
 
     def learn(self, words: list[str]) -> None:
         """Remember the ids of new words, each with the space before it."""
+        ids, sizes = [], []
         for i in range(0, len(words), 1000):
             part = words[i : i + 1000]
-            ids = np.array(self.whole([" " + " ".join(part)])[0], np.uint32)
-            starts = np.flatnonzero(self.opens[ids])
+            found, _ = self.whole([" " + " ".join(part)])
+            starts = np.flatnonzero(self.opens[found])
             if len(starts) == len(part):
-                pieces = np.split(ids, starts[1:])
+                n = np.diff(np.append(starts, len(found)))
             else:
-                pieces = [np.array(x, np.uint32) for x in self.whole([" " + w for w in part])]
-            base = len(self.ids)
-            self.ids.frombytes(np.concatenate(pieces).astype(np.uint32).tobytes())
-            self.ends.extend((base + np.cumsum([len(p) for p in pieces])).tolist())
-            self.place.update(zip(part, range(len(self.place), len(self.place) + len(part)), strict=True))
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+                found, n = self.whole([" " + w for w in part])
+            ids.append(found)
+            sizes.append(n)
+        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words)), strict=True))
+        self.ids = np.concatenate([self.ids, *ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
+        self.uses = np.append(self.uses, np.zeros(len(words), np.int64))
+
+    def encode(self, texts: pa.Array | list[str | None]) -> list[np.ndarray]:
+        if not len(texts):
+            return []
         if len(self.place) > self.MOST:
             self.forget()
-        apart: list[list[str] | None] = []
-        heads: list[str] = []
-        for text in texts:
-            text = text or ""
-            simple = not re.search(r"\s\s| $", text)
-            words = text.split(" ") if simple else [text]
-            heads.append(words[0])
-            apart.append(words[1:])
-        new = {w for words in apart for w in words if w not in self.place}
-        self.learn(sorted(new))
-        table, ends = np.frombuffer(self.ids, np.uint32), np.frombuffer(self.ends, np.uint64).astype(np.int64)
-        out = []
-        for head, words in zip(self.whole(heads), apart, strict=True):
-            at = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
-            sizes = ends[at + 1] - ends[at]
-            shift = np.repeat(ends[at] - (np.cumsum(sizes) - sizes), sizes)
-            out.append(np.concatenate([np.array(head, np.uint32), table[shift + np.arange(len(shift))]]))
-        return out
+        texts = pc.fill_null(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), "")
+        together = pc.match_substring_regex(texts, _RUNS)
+        # A text that stays whole is the only word of its own, and a first one, like all words without a space before.
+        words = pc.split_pattern(pc.if_else(together, "", texts), " ")
+        heads = pc.if_else(together, texts, pc.list_element(words, 0))
+        first = words.offsets.to_numpy()[:-1] - words.offsets[0].as_py()
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        at = np.fromiter((self.place.get(w, -1) for w in distinct), np.int64, len(distinct))
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            at[new] = np.arange(len(self.place), len(self.place) + len(new))
+            self.learn([distinct[i] for i in new])
+        used = coded.indices.to_numpy()
+        self.uses[at] += np.bincount(used, minlength=len(distinct))
+
+        head_ids, head_sizes = self.whole(heads.to_pylist())
+        starts, sizes = self.ends[at][used], (self.ends[at + 1] - self.ends[at])[used]
+        starts[first], sizes[first] = len(self.ids) + np.cumsum(head_sizes) - head_sizes, head_sizes
+        ids = np.concatenate([self.ids, head_ids])[_stretches(starts, sizes)]
+        return np.split(ids, np.cumsum(np.add.reduceat(sizes, first))[:-1])
+
+
+def _stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of all stretches, one after the other."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
 @lru_cache(maxsize=1)
@@ -126,12 +153,12 @@ def encoder(path: str) -> Encoder:
 
 def _block(docs: list, ids: list[np.ndarray]) -> tuple:
     tokens = np.concatenate(ids)
-    used, place, n = np.unique(tokens, return_inverse=True, return_counts=True)
-    order = np.argsort(-n, kind="stable")
-    rank = np.empty(len(used), np.uint32)
-    rank[order] = np.arange(len(used), dtype=np.uint32)
-    control, data = pack(rank[place])
-    return docs, [len(x) for x in ids], used[order].astype("<u4").tobytes(), control, data
+    n = np.bincount(tokens)
+    ranked = np.argsort(-n, kind="stable")[: np.count_nonzero(n)]
+    rank = np.empty(len(n), np.uint32)
+    rank[ranked] = np.arange(len(ranked), dtype=np.uint32)
+    control, data = pack(rank[tokens])
+    return docs, [len(x) for x in ids], ranked.astype("<u4").tobytes(), control, data
 
 
 def write_token_ids(docs: DataFrame, path: str, tokenizer: str, order: list[str], doc_id: str = "doc_id", text: str = "text", end: int = 2, block: int = 2_000_000) -> None:
@@ -153,9 +180,9 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: str, order: list[str]
             return pa.RecordBatch.from_arrays(columns, ["part", "number", "docs", "sizes", "ids", "control", "data"])
 
         for batch in batches:
-            for i in range(0, len(batch), 256):
-                some = batch.slice(i, 256)
-                for name, ids in zip(some.column(0).to_pylist(), code.encode(some.column(1).to_pylist()), strict=True):
+            for i in range(0, len(batch), 2000):
+                some = batch.slice(i, 2000)
+                for name, ids in zip(some.column(0).to_pylist(), code.encode(some.column(1)), strict=True):
                     names.append(name)
                     held.append(np.append(ids, np.uint32(end)))
                     total += len(ids) + 1
