@@ -30,6 +30,8 @@ WORD = rf"{LETTER}++(?:-{LETTER}++)*+"
 
 #: Characters on either side of an entity by which copies of one passage are known.
 REACH = 60
+#: So many fingerprints of a text tell whether it is a near copy of another one.
+FINGERPRINTS = 8
 SPAN = "array<struct<start: bigint, end: bigint, value: string>>"
 
 
@@ -95,6 +97,17 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(rest), F.lit(WORD), F.lit(0)))
 
 
+def _fingerprints(words: Column) -> list[Column]:
+    """Numbers that near copies of a text mostly share, and others hardly ever: the least hashes of three words in a row."""
+    twos = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.xxhash64(a, b))
+    runs = F.zip_with(twos, F.slice(words, F.lit(3), F.size(words)), lambda a, b: F.xxhash64(a, b))
+
+    def least(seed: int) -> Column:
+        return F.array_min(F.transform(runs, lambda x: F.xxhash64(x, F.lit(seed))))
+
+    return [least(k).alias(f"print_{k}") for k in range(FINGERPRINTS)]
+
+
 def _places(text: Column, terms: Column) -> Column:
     """Where any of ``terms`` stands as a whole word outside e-mail addresses."""
     whole = F.concat(F.lit(rf"(?iu)(?<!{LETTER})(?<!{LETTER}-)(?:"), F.array_join(terms, "|"), F.lit(rf")(?!{LETTER})(?!-{LETTER})"))
@@ -120,58 +133,67 @@ def _telling(found: DataFrame, texts: DataFrame, threshold: float, support: int)
     alone = found.select(F.explode(F.array_distinct("near.entity")).alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
     alone = written(alone.join(often, "entity").where(F.col("n_entity") < total).select("entity", "n_entity"), "entity-counts")
     near = carriers.join(alone, "entity").groupBy("key").agg(F.collect_list(F.struct("entity", "place")).alias("near"))
+    words = texts.join(_copied(near, "entity-texts"), "key").select("near", _words(F.col("text")).alias("words"))
+    prints = [f"print_{k}" for k in range(FINGERPRINTS)]
     pairs = (
-        texts.join(_copied(near, "entity-texts"), "key")
-        .select("near", F.explode(_words(F.col("text"))).alias("word"))
+        words.select("near", *_fingerprints(F.col("words")), F.explode("words").alias("word"))
         .where(F.col("word").rlike(r"\p{L}"))
-        .select("word", F.inline("near"))
-    )
-    common = (
-        pairs.groupBy("entity", "word", "place")
-        .agg(F.count("*").alias("c"))
-        .groupBy("entity", "word")
-        .agg(F.count("*").alias("places"), F.sum("c").alias("both"))
-        .where(F.col("places") >= support)
+        .select("word", *prints, F.inline("near"))
     )
+    # A word that an entity has in near copies of few texts only says nothing about it.
+    different = F.least(F.count_distinct("place"), *[F.count_distinct(c) for c in prints])
+    common = pairs.groupBy("entity", "word").agg(F.count("*").alias("both"), different.alias("places")).where(F.col("places") >= support)
     common = written(common, "entity-terms")
     if common.isEmpty():
         return common.select("word")
-    words = texts.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n_word"))
-    known = words.join(common.select("word").distinct(), "word", "left_semi")
+    candidates = written(common.select("word").distinct(), "candidate-terms")
+    every = texts.select(F.explode(_words(F.col("text"))).alias("word"))
+    if candidates.count() <= FEW_IDS:
+        # Only these words leave the texts.
+        known = every.join(F.broadcast(candidates), "word").groupBy("word").agg(F.count("*").alias("n_word"))
+    else:
+        known = written(every.groupBy("word").agg(F.count("*").alias("n_word")), "word-counts").join(candidates, "word")
     information = F.log2(F.lit(total) / F.col("n_entity"))
     mutual = F.log2(F.col("both") * F.lit(total) / (F.col("n_entity") * F.col("n_word")))
     return common.join(alone, "entity").join(known, "word").where(mutual >= threshold * information).select("word").distinct()
 
 
 def personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.9, support: int = 3) -> DataFrame:
-    """Spans of personal data in every whole text: (doc_id, email, ip, card, phone, term).
+    """Spans of personal data in every whole text: (doc_id, email, ip, card, phone, term, sanitised).
 
-    Each is an array of (start, end, value) in characters, end exclusive, in
+    Each kind is an array of (start, end, value) in characters, end exclusive, in
     order.  A term is a word with a letter whose mutual information with some
     entity, counted over whole documents, is at least ``threshold`` of the
     entity's information, and that shares documents with the entity in at
-    least ``support`` different surroundings of it; copies of one passage
-    count once.  Terms are listed wherever they stand in any text.
+    least ``support`` different surroundings of it and as many different texts;
+    copies of one passage and near copies of one text count once.  Terms are
+    listed wherever they stand in any text.  ``sanitised`` is the text with all
+    of these spans removed.
 
-    A NULL text is empty.  Repeated rows and NULL ids each keep their own row.
+    A NULL text is empty.  Repeated rows and NULL ids each keep their own row, an
+    empty table gives an empty result, and other columns are ignored, whatever their names.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     base = entities(whole)
     kinds = list(base)
-    # Equal texts have equal terms, so a text is known by its checksum.
-    texts = docs.select(F.md5(whole).alias("key"), whole.alias("text"))
     found = docs.select(F.col(doc_id).alias("doc_id"), whole.alias("text"), *[v.alias(k) for k, v in base.items()])
     near = F.transform(F.concat(*kinds), lambda x: F.struct(F.lower(x["value"]).alias("entity"), _surroundings(F.col("text"), x).alias("place")))
-    found = written(found.select(F.md5("text").alias("key"), "doc_id", *kinds, near.alias("near")), "entities")
-    named = [F.col("doc_id").alias(doc_id), *kinds]
+    # Equal texts have equal terms, so a text is known by its checksum.
+    found = written(found.select(F.md5("text").alias("key"), "doc_id", "text", *kinds, near.alias("near")), "entities")
+    texts = found.select("key", "text")
+    none = F.array().cast(SPAN)
 
     telling = _copied(_telling(found, texts, threshold, support), "telling-terms")
     if telling.isEmpty():
-        return found.select(*named, F.array().cast(SPAN).alias("term"))
-    hits = texts.select("key", F.explode(_words(F.col("text"))).alias("word")).join(telling, "word").groupBy("key").agg(F.collect_set("word").alias("terms"))
-    places = texts.join(_copied(hits, "texts-with-terms"), "key").select("key", _places(F.col("text"), F.col("terms")).alias("term"))
-    terms = _copied(places.groupBy("key").agg(F.first("term").alias("term")), "term-places")
-    return found.join(terms, "key", "left").select(*named, F.coalesce("term", F.array().cast(SPAN)).alias("term"))
+        terms = found.withColumn("term", none)
+    else:
+        hits = texts.select("key", F.explode(_words(F.col("text"))).alias("word")).join(telling, "word").groupBy("key").agg(F.collect_set("word").alias("terms"))
+        places = texts.join(_copied(hits, "texts-with-terms"), "key").select("key", _places(F.col("text"), F.col("terms")).alias("term"))
+        places = _copied(places.groupBy("key").agg(F.first("term").alias("term")), "term-places")
+        terms = found.join(places, "key", "left").withColumn("term", F.coalesce("term", none))
+    spans = F.transform(F.concat(*kinds, "term"), lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
+    clean = F.when(F.size(spans) > 0, sanitised(F.col("text"), spans)).otherwise(F.col("text"))
+    return terms.select(F.col("doc_id").alias(doc_id), *kinds, "term", clean.alias("sanitised"))
 
 
 def sanitised(text: Column, spans: Column) -> Column:
@@ -197,4 +219,5 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(base, 256).alias("base_sha256"),
         _listed({k: F.col(k) for k in [*kinds, "term"]}).alias("spans"),
         F.size("term").cast("long").alias("n_term"),
+        "sanitised",
     )
