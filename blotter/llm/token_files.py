@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.llm.words import hash_words
 from blotter.session import fresh_path
 
 #: The bytes that each of the four values of a control byte takes.
@@ -64,6 +65,10 @@ class Encoder:
     Byte-level pre-tokens never reach across a single space, so the words
     between spaces can be encoded apart and remembered.  Texts with two white
     spaces in a row, or a space at the end, go to the tokenizer whole.
+
+    Words are known by hashes of 64 bits, in order, which takes far less memory than
+    the words themselves; with n words remembered, a word is taken for another one
+    by mistake with a chance of about n / 2^64.
     """
 
     #: Beyond so many words, the less frequent half is forgotten.
@@ -76,9 +81,9 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         size = self.tokenizer.get_vocab_size()
         self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
-        self.place: dict[str, int] = {}
-        self.uses = np.zeros(0, np.int64)
-        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        # The first entry stands for no word.
+        self.keys, self.ids = np.zeros(1, np.uint64), np.zeros(0, np.uint32)
+        self.starts, self.sizes, self.uses = (np.zeros(1, np.int64) for _ in range(3))
 
     def whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts, one after the other, and the number of each text's."""
@@ -86,15 +91,22 @@ class Encoder:
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
 
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Where the words with these hashes are, or would be."""
+        order = np.argsort(keys)
+        at = np.empty(len(keys), np.int64)
+        at[order] = np.searchsorted(self.keys, keys[order])
+        return at
+
     def forget(self) -> None:
+        self.uses[0] = self.uses.max() + 1
         kept = np.sort(np.argsort(-self.uses, kind="stable")[: self.MOST // 2])
-        words = list(self.place)
-        self.place = {words[k]: i for i, k in enumerate(kept.tolist())}
-        starts, sizes = self.ends[kept], np.diff(self.ends)[kept]
-        self.ids, self.ends = self.ids[_stretches(starts, sizes)], np.append(0, np.cumsum(sizes))
-        self.uses = self.uses[kept] // 2
+        self.keys, self.uses = self.keys[kept], self.uses[kept] // 2
+        self.ids = self.ids[_stretches(self.starts[kept], self.sizes[kept])]
+        self.sizes = self.sizes[kept]
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
-    def learn(self, words: list[str]) -> None:
+    def learn(self, words: list[str], keys: np.ndarray) -> None:
         """Remember the ids of new words, each with the space before it."""
         ids, sizes = [], []
         for i in range(0, len(words), 1000):
@@ -107,15 +119,18 @@ class Encoder:
                 found, n = self.whole([" " + w for w in part])
             ids.append(found)
             sizes.append(n)
-        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words)), strict=True))
+        n = np.concatenate(sizes)
+        order = np.argsort(keys)
+        at = np.searchsorted(self.keys, keys[order])
+        self.keys = np.insert(self.keys, at, keys[order])
+        self.starts = np.insert(self.starts, at, (len(self.ids) + np.cumsum(n) - n)[order])
+        self.sizes, self.uses = np.insert(self.sizes, at, n[order]), np.insert(self.uses, at, 0)
         self.ids = np.concatenate([self.ids, *ids])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
-        self.uses = np.append(self.uses, np.zeros(len(words), np.int64))
 
     def encode(self, texts: pa.Array | list[str | None]) -> list[np.ndarray]:
         if not len(texts):
             return []
-        if len(self.place) > self.MOST:
+        if len(self.keys) > self.MOST:
             self.forget()
         texts = pc.fill_null(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), "")
         together = pc.match_substring_regex(texts, _RUNS)
@@ -124,17 +139,18 @@ class Encoder:
         heads = pc.if_else(together, texts, pc.list_element(words, 0))
         first = words.offsets.to_numpy()[:-1] - words.offsets[0].as_py()
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        at = np.fromiter((self.place.get(w, -1) for w in distinct), np.int64, len(distinct))
-        new = np.flatnonzero(at < 0)
+        places = np.frombuffer(coded.dictionary.buffers()[1], np.int32)[: len(coded.dictionary) + 1].astype(np.int64)
+        keys = hash_words(np.frombuffer(coded.dictionary.buffers()[2] or b"", np.uint8), places[:-1], places[1:])
+        at = self.find(keys)
+        new = np.flatnonzero(self.keys[np.minimum(at, len(self.keys) - 1)] != keys)
         if len(new):
-            at[new] = np.arange(len(self.place), len(self.place) + len(new))
-            self.learn([distinct[i] for i in new])
+            self.learn(coded.dictionary.take(pa.array(new)).to_pylist(), keys[new])
+            at = self.find(keys)
         used = coded.indices.to_numpy()
-        self.uses[at] += np.bincount(used, minlength=len(distinct))
+        self.uses[at] += np.bincount(used, minlength=len(keys))
 
         head_ids, head_sizes = self.whole(heads.to_pylist())
-        starts, sizes = self.ends[at][used], (self.ends[at + 1] - self.ends[at])[used]
+        starts, sizes = self.starts[at][used], self.sizes[at][used]
         starts[first], sizes[first] = len(self.ids) + np.cumsum(head_sizes) - head_sizes, head_sizes
         ids = np.concatenate([self.ids, head_ids])[_stretches(starts, sizes)]
         return np.split(ids, np.cumsum(np.add.reduceat(sizes, first))[:-1])
@@ -191,6 +207,8 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: str, order: list[str]
                         names, held, total, number = [], [], 0, number + 1
         if held:
             yield row(batch.schema[0].type)
+        # The worker lives on, and other tasks need its memory.
+        pa.default_memory_pool().release_unused()
 
     kept = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), *[F.col(c).alias(f"order_{i}") for i, c in enumerate(order)])
     keys = [f"order_{i}" for i in range(len(order))]

@@ -49,7 +49,8 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
 _UP, _DOWN = _powers(_BASE, _SPAN), _powers(_INVERSE, _SPAN)
 
 
-def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the stretches of ``data`` from ``starts`` to ``ends``, which are in order."""
     out = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):
@@ -79,7 +80,7 @@ class Words:
         self.data = _LOWER[data] if lower else data
         self.text_ends = np.cumsum(np.fromiter((len(p) + 1 for p in parts), np.int64, len(parts)))
         self.bounds = np.concatenate([[0], np.searchsorted(self.starts, self.text_ends)])
-        self.hashes = _hash_words(self.data, self.starts, self.ends)
+        self.hashes = hash_words(self.data, self.starts, self.ends)
 
     def __iter__(self) -> Iterator[np.ndarray]:
         return (self.hashes[a:b] for a, b in zip(self.bounds[:-1], self.bounds[1:], strict=True))
@@ -111,4 +112,4 @@ def chunked(texts: Sequence[str | None], size: int = 1 << 20) -> Iterator[tuple[
 
 def prefix_hashes(words: Words, n: int) -> np.ndarray:
     """Hashes of the first ``n`` bytes of every word."""
-    return _hash_words(words.data, words.starts, np.minimum(words.ends, words.starts + n))
+    return hash_words(words.data, words.starts, np.minimum(words.ends, words.starts + n))
