@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.components import without_ids, written
 from blotter.llm.filters import filter_bits, has_bit
-from blotter.llm.words import PLAIN_WORDS, Words, chunked, shingles
+from blotter.llm.words import PLAIN_WORDS, Words, chunked, shingles, tidied
 
 #: Words in the shingles that are looked up; shorter windows are looked up whole.
 SHINGLE = 5
@@ -29,7 +29,7 @@ def _item_windows(items: DataFrame, item_id: str, text: str, window: int) -> Dat
     """Every shingle of every window: (item_id, window, width, offset, token, length)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tidied(batches):
             rows = []
             words = Words(batch.column(1).to_pylist(), PLAIN_WORDS)
             for i, item in enumerate(batch.column(0).to_pylist()):
@@ -56,7 +56,7 @@ def _corpus_counts(docs: DataFrame, text: str, tokens: DataFrame, lengths: list[
     shared = docs.sparkSession.sparkContext.broadcast(filter_bits(tokens, "token"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tidied(batches):
             for _, part in chunked(batch.column(0).to_pylist()):
                 words = Words(part, PLAIN_WORDS)
                 for k in lengths:
@@ -74,7 +74,7 @@ def _scan(docs: DataFrame, doc_id: str, text: str, tokens: DataFrame, lengths: l
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 36
-        for batch in batches:
+        for batch in tidied(batches):
             ids = batch.column(0)
             for first, part in chunked(batch.column(1).to_pylist()):
                 words = Words(part, PLAIN_WORDS)

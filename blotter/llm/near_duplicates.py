@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.components import components, without_ids, written
 from blotter.llm.filters import filter_bits, has_bit
-from blotter.llm.words import Words, chunked, shingles
+from blotter.llm.words import Words, chunked, shingles, tidied
 
 #: Shingles are counted in 2**18 counters whatever the size of the corpus.
 COUNTER_BITS = 18
@@ -35,7 +35,7 @@ ROWS = 1000
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(i, ROWS) for batch in batches for i in range(0, len(batch), ROWS))
+    return (batch.slice(i, ROWS) for batch in tidied(batches) for i in range(0, len(batch), ROWS))
 
 
 def _sets(texts: list[str | None], k: int) -> Iterator[np.ndarray]:

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.words import hash_words
+from blotter.llm.words import hash_words, tidied
 from blotter.session import fresh_path
 
 #: The bytes that each of the four values of a control byte takes.
@@ -195,9 +195,9 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: str, order: list[str]
             columns = [pa.array([part]), pa.array([number]), *(pa.array([x], t) for x, t in zip(values, kinds, strict=True))]
             return pa.RecordBatch.from_arrays(columns, ["part", "number", "docs", "sizes", "ids", "control", "data"])
 
-        for batch in batches:
-            for i in range(0, len(batch), 2000):
-                some = batch.slice(i, 2000)
+        for batch in tidied(batches):
+            for i in range(0, len(batch), 1000):
+                some = batch.slice(i, 1000)
                 for name, ids in zip(some.column(0).to_pylist(), code.encode(some.column(1)), strict=True):
                     names.append(name)
                     held.append(np.append(ids, np.uint32(end)))
@@ -207,8 +207,6 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: str, order: list[str]
                         names, held, total, number = [], [], 0, number + 1
         if held:
             yield row(batch.schema[0].type)
-        # The worker lives on, and other tasks need its memory.
-        pa.default_memory_pool().release_unused()
 
     kept = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), *[F.col(c).alias(f"order_{i}") for i, c in enumerate(order)])
     keys = [f"order_{i}" for i in range(len(order))]
@@ -230,7 +228,7 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
     kind = blocks.schema["docs"].dataType.elementType.simpleString()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tidied(batches):
             for r in range(len(batch)):
                 one = batch.slice(r, 1)
                 sizes = one.column("sizes").flatten().to_numpy()

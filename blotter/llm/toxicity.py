@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.components import without_ids, written
-from blotter.llm.words import PLAIN_WORDS, Words, chunked, mix, prefix_hashes
+from blotter.llm.words import PLAIN_WORDS, Words, chunked, mix, prefix_hashes, tidied
 
 FEATURE_BITS = 20
 STEMS = (4, 5, 6, 7)
@@ -58,7 +58,7 @@ def _counts(texts: DataFrame, wanted: np.ndarray) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << FEATURE_BITS, np.int64)
-        for batch in batches:
+        for batch in tidied(batches):
             for f in _features(batch.column(0)):
                 total[f] += 1
         used = np.flatnonzero((total > 0) & shared.value)
@@ -77,7 +77,7 @@ def _matrix(texts: DataFrame, features: np.ndarray) -> np.ndarray:
     shared = texts.sparkSession.sparkContext.broadcast(column)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tidied(batches):
             places = [shared.value[f] for f in _features(batch.column(0))]
             yield pa.RecordBatch.from_arrays([pa.array([p[p >= 0] for p in places], pa.list_(pa.int32()))], ["features"])
 
@@ -156,7 +156,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w = shared.value
-        for batch in batches:
+        for batch in tidied(batches):
             if w is None:
                 scores = np.zeros(len(batch))
             else:

@@ -8,9 +8,11 @@ on the texts around it.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -113,3 +115,15 @@ def chunked(texts: Sequence[str | None], size: int = 1 << 20) -> Iterator[tuple[
 def prefix_hashes(words: Words, n: int) -> np.ndarray:
     """Hashes of the first ``n`` bytes of every word."""
     return hash_words(words.data, words.starts, np.minimum(words.ends, words.starts + n))
+
+
+def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass batches on; after the last one, give unused memory back to the system.
+
+    A worker process lives on after its task, and what it holds is missing elsewhere.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
