@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.llm.components import written
 from blotter.llm.decontamination import without_contamination
@@ -41,9 +42,11 @@ def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     """Encode the documents in the order in which they are stored; without stored files, by doc_id."""
     try:
         placed = docs.select("doc_id", "text", "_metadata.file_path", "_metadata.row_index")
+        # Beyond 99,999 the numbers in file names get longer, so their order as text isn't that of the rows.
+        placed = placed.withColumn("part", F.regexp_extract("file_path", r"part-(\d+)", 1).try_cast("long"))
     except AnalysisException:
         return stored_token_ids(docs, ["doc_id"])
-    return stored_token_ids(placed, ["file_path", "row_index"])
+    return stored_token_ids(placed, ["part", "file_path", "row_index"])
 
 
 STAGES = [
