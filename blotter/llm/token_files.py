@@ -83,7 +83,7 @@ class Encoder:
         self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
         # The first entry stands for no word.
         self.keys, self.ids = np.zeros(1, np.uint64), np.zeros(0, np.uint32)
-        self.starts, self.sizes, self.uses = (np.zeros(1, np.int64) for _ in range(3))
+        self.starts, self.sizes, self.uses = (np.zeros(1, np.int32) for _ in range(3))
 
     def whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts, one after the other, and the number of each text's."""
@@ -104,7 +104,7 @@ class Encoder:
         self.keys, self.uses = self.keys[kept], self.uses[kept] // 2
         self.ids = self.ids[_stretches(self.starts[kept], self.sizes[kept])]
         self.sizes = self.sizes[kept]
-        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.starts = (np.cumsum(self.sizes) - self.sizes).astype(np.int32)
 
     def learn(self, words: list[str], keys: np.ndarray) -> None:
         """Remember the ids of new words, each with the space before it."""
@@ -147,7 +147,7 @@ class Encoder:
             self.learn(coded.dictionary.take(pa.array(new)).to_pylist(), keys[new])
             at = self.find(keys)
         used = coded.indices.to_numpy()
-        self.uses[at] += np.bincount(used, minlength=len(keys))
+        self.uses[at] += np.bincount(used, minlength=len(keys)).astype(np.int32)
 
         head_ids, head_sizes = self.whole(heads.to_pylist())
         starts, sizes = self.starts[at][used], self.sizes[at][used]
@@ -158,7 +158,10 @@ class Encoder:
 
 def _stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The places of all stretches, one after the other."""
-    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+    shift = (starts - (np.cumsum(sizes) - sizes)).astype(np.int32)
+    out = np.repeat(shift, sizes)
+    out += np.arange(len(out), dtype=np.int32)
+    return out
 
 
 @lru_cache(maxsize=1)
@@ -177,7 +180,7 @@ def _block(docs: list, ids: list[np.ndarray]) -> tuple:
     return docs, [len(x) for x in ids], ranked.astype("<u4").tobytes(), control, data
 
 
-def write_token_ids(docs: DataFrame, path: str, tokenizer: str, order: list[str], doc_id: str = "doc_id", text: str = "text", end: int = 2, block: int = 2_000_000) -> None:
+def write_token_ids(docs: DataFrame, path: str, tokenizer: str, order: list[str], doc_id: str = "doc_id", text: str = "text", end: int = 2, block: int = 1_000_000) -> None:
     """Encode every whole text and write the blocks to ``path``, in the order of the columns ``order``.
 
     ``end`` follows each document's ids.  A NULL text is empty and has that id
@@ -196,8 +199,8 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: str, order: list[str]
             return pa.RecordBatch.from_arrays(columns, ["part", "number", "docs", "sizes", "ids", "control", "data"])
 
         for batch in tidied(batches):
-            for i in range(0, len(batch), 1000):
-                some = batch.slice(i, 1000)
+            for i in range(0, len(batch), 500):
+                some = batch.slice(i, 500)
                 for name, ids in zip(some.column(0).to_pylist(), code.encode(some.column(1)), strict=True):
                     names.append(name)
                     held.append(np.append(ids, np.uint32(end)))
