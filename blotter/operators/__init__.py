@@ -1,7 +1,7 @@
 """Relational building blocks: joins, grouping, ranking and nearest neighbour."""
 
 from blotter.operators.aggregates import count_by, mean_and_count, one_per_key
-from blotter.operators.close import close_pairs, day_block, with_reach
+from blotter.operators.close import close_pairs, day_block, in_crowded_cells, with_reach
 from blotter.operators.components import components
 from blotter.operators.itemsets import frequent_sets
 from blotter.operators.joins import (
@@ -34,6 +34,7 @@ __all__ = [
     "extremes",
     "extremes_per_group",
     "frequent_sets",
+    "in_crowded_cells",
     "join_tables",
     "lookup",
     "mean_and_count",

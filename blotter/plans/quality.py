@@ -126,6 +126,34 @@ def reporting_delay_by_year(spark: SparkSession, tables_dir: str, late_days: int
     )
 
 
+def export_column_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each column of the newer export differs from the older one: missing values, unseen values and the mix of values.
+
+    ``distribution_gap`` is the share of rows whose value would have to change for both
+    exports to have the same mix: 0 for equal mixes, 1 without a common value.  Values
+    are compared as exact text.  A share of no rows is NULL.
+
+    One pass counts the values of all columns, so a frequent value costs one partial row per task.
+    """
+    rows = incidents(spark, tables_dir, with_source=True)
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in EXPORT_NAMES])
+    old, new = (F.count(F.when(F.col("source") == name, 1)) for name in (OLDER_EXPORT, NEWER_EXPORT))
+    counts = rows.select("source", F.inline(values)).groupBy("column_name", "value").agg(old.alias("old"), new.alias("new"))
+
+    per_export = {r["source"]: r["count"] for r in rows.groupBy("source").count().collect()}
+    old_rows, new_rows = (F.lit(per_export.get(name)).cast("double") for name in (OLDER_EXPORT, NEWER_EXPORT))
+    missing, present = F.col("value").isNull(), F.col("value").isNotNull()
+    unseen = F.sum(F.when(present & (F.col("old") == 0), F.col("new")).otherwise(0))
+    drift = counts.groupBy("column_name").agg(
+        (F.sum(F.when(missing, F.col("old")).otherwise(0)) / old_rows).alias("old_null_share"),
+        (F.sum(F.when(missing, F.col("new")).otherwise(0)) / new_rows).alias("new_null_share"),
+        (unseen / F.nullif(F.sum(F.when(present, F.col("new"))), F.lit(0))).alias("unseen_share"),
+        (F.sum(F.abs(F.col("old") / old_rows - F.col("new") / new_rows)) / 2).alias("distribution_gap"),
+    )
+    names = spark.range(1).select(F.explode(F.array(*[F.lit(c) for c in EXPORT_NAMES])).alias("column_name"))
+    return names.join(drift, "column_name", "left")
+
+
 _COLS = ", ".join(EXPORT_NAMES)
 
 CONFORM_INCIDENTS_SQL = f"""
@@ -166,3 +194,18 @@ SELECT CAST(year(d) AS INTEGER) AS year, count(*) AS incident_count, avg(r - d)
        count(*) FILTER (WHERE r - d < 0) AS negative_count
 FROM (SELECT {DATE_OCC} AS d, {DATE_RPTD} AS r FROM ({ALL_INCIDENTS})) WHERE d IS NOT NULL AND r IS NOT NULL GROUP BY 1
 """
+
+_COLUMN_DRIFT = """
+SELECT '{c}' AS column_name, sum(o) FILTER (WHERE v IS NULL) AS old_null, sum(w) FILTER (WHERE v IS NULL) AS new_null,
+       sum(w) FILTER (WHERE v IS NOT NULL AND o = 0) AS unseen, sum(w) FILTER (WHERE v IS NOT NULL) AS present,
+       sum(abs(o / (SELECT count(*) FROM incidents_2010_2019) - w / (SELECT count(*) FROM incidents_2020_on))) / 2 AS gap
+FROM (SELECT v, count(*) FILTER (WHERE e = 1) AS o, count(*) FILTER (WHERE e = 2) AS w
+      FROM (SELECT {c} AS v, 1 AS e FROM incidents_2010_2019 UNION ALL SELECT {c}, 2 FROM incidents_2020_on) GROUP BY v)
+"""
+
+EXPORT_COLUMN_DRIFT_SQL = f"""
+SELECT column_name, coalesce(old_null, 0) / (SELECT count(*) FROM incidents_2010_2019) AS old_null_share,
+       coalesce(new_null, 0) / (SELECT count(*) FROM incidents_2020_on) AS new_null_share,
+       coalesce(unseen, 0) / nullif(present, 0) AS unseen_share, gap AS distribution_gap
+FROM ({" UNION ALL ".join(_COLUMN_DRIFT.format(c=c) for c in EXPORT_NAMES)})
+"""

@@ -7,10 +7,10 @@ import shutil
 
 import pytest
 
-from blotter.plans import boundaries, dayparts, income, locations, months, offences, profiles, quality, release, series, stations
+from blotter.plans import boundaries, comparisons, dayparts, forecast, income, locations, maps, months, offences, profiles, quality, release, series, stations
 from tests.conftest import canonical, duck
 
-MODULES = (months, dayparts, income, locations, offences, profiles, quality, stations, boundaries, series, release)
+MODULES = (months, dayparts, income, locations, offences, profiles, quality, stations, boundaries, series, release, comparisons, forecast, maps)
 
 
 def jobs_with_sql():
