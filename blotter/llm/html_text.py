@@ -285,16 +285,21 @@ def main_text(
     )
     content = F.xxhash64("blocks.subtree").alias("content")
     sizes = parsed.groupBy("host").agg(F.count_distinct(content).alias("pages"))
-    n, often = F.col("n"), F.col("pages") * prose_share
+    block = F.col("b")
+    beside = F.struct(F.lit(0).alias("way"), F.when(block["prose"], prose_share).otherwise(min_share).alias("share"), block["beside"].alias("page"))
+    differing = F.struct(F.lit(1).alias("way"), F.lit(prose_share).alias("share"), F.col("content").alias("page"))
+    # Each share has its own way to tell pages apart, so one distinct count serves both.
+    ways = F.when(block["prose"], F.array(beside)).otherwise(F.array(beside, differing))
     template = (
         parsed.select("host", content, F.explode("blocks").alias("b"))
-        .groupBy("host", F.col("b.subtree").alias("subtree"))
-        .agg(F.count_distinct("b.beside").alias("n"), F.count_distinct("content").alias("contents"), F.max("b.prose").alias("prose"))
-        .where(F.col("contents") >= min_pages)
+        .select("host", block["subtree"].alias("subtree"), F.inline(ways))
+        .groupBy("host", "subtree", "way", "share")
+        .agg(F.count_distinct("page").alias("n"))
+        .where(F.col("n") >= min_pages)
         .join(sizes, "host")
-        .where(((n >= min_pages) & (n >= F.when(F.col("prose"), often).otherwise(F.col("pages") * min_share))) | (~F.col("prose") & (F.col("contents") >= often)))
+        .where(F.col("n") >= F.col("share") * F.col("pages"))
     )
-    template = written(template.select("host", "subtree"), "templates")
+    template = written(template.select("host", "subtree").distinct(), "templates")
     cleaned = _without(parsed, template, few)
     return cleaned.select(F.col("page_id").alias(page_id), F.col("url").alias(url), F.array_join("texts", "\n").alias("text"))
 
