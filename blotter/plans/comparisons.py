@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.operators import count_by, sized_broadcast
+from blotter.operators import bottom_k, count_by, sized_broadcast
 from blotter.plans.common import with_occurrence
 from blotter.plans.income import parsed_incomes, zip_per_point
 from blotter.plans.sqlparts import ALL_INCIDENTS, DATE_OCC, PARSED_INCOMES, ZIP_PER_POINT
@@ -39,9 +39,11 @@ def least_cleared_districts(spark: SparkSession, tables_dir: str, k: int = 20) -
         )
         .where("variance > 0")
         .withColumn("score", (F.col("cleared_count") - F.col("expected_count")) / F.sqrt("variance"))
+        # Equal districts stay equal whatever the order in which their cases were added up.
+        .withColumn("compared", F.round("score", 6))
     )
-    order = [F.round("score", 6), F.col("rpt_dist_no")]
-    ranked = districts.orderBy(*order).limit(k).withColumn("ranking", F.row_number().over(Window.orderBy(*order)))
+    lowest = bottom_k(districts, "compared", ["rpt_dist_no"], k)
+    ranked = lowest.withColumn("ranking", F.row_number().over(Window.orderBy("compared", "rpt_dist_no")))
     return ranked.select("ranking", "rpt_dist_no", "case_count", "cleared_count", "expected_count", "score")
 
 

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from blotter.functions.geo import haversine_km_py
+from blotter.operators import bottom_k
 from blotter.plans import comparisons, forecast, maps, quality
 from blotter.schemas import EXPORT_NAMES, GEOCODES_SCHEMA, INCOMES_SCHEMA
 from tests.conftest import canonical
@@ -78,6 +79,12 @@ def test_offence_shares_rise_or_fall_with_income(spark, scratch):
     assert {k: (r.incident_count, r.zip_count, r.income_correlation) for k, r in got.items()} == {1: (6, 4, 1.0), 2: (10, 4, -1.0), 3: (4, 4, None)}
 
 
+def test_lowest_rows_break_ties_and_leave_missing_values_to_the_end(spark):
+    rows = spark.createDataFrame([("c", 2), ("b", 1), ("a", 2), ("d", None)], "name string, n int")
+    assert [r.name for r in bottom_k(rows, "n", ["name"], 2).collect()] == ["b", "a"]
+    assert [r.name for r in bottom_k(rows, "n", ["name"], 9).collect()] == ["b", "a", "c", "d"]
+
+
 def delayed(month: int, delay: int, year: int = 2024) -> dict:
     at = year * 12 + month - 1 + delay
     return {"date_occ": f"{month:02d}/10/{year} 12:00:00 AM", "date_rptd": f"{at % 12 + 1:02d}/09/{at // 12} 12:00:00 AM"}
