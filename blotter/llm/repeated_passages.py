@@ -41,6 +41,10 @@ PART = 4 << 20
 RANGE = 16 << 20
 BLOCK = 1 << 15
 
+# Parquet looks at sizes only after 100 rows, and would put that many parts into one page
+# and compress it as a whole.  So each part gets its own page, and few share a row group.
+PART_FILES = {"parquet.block.size": 4 * PART, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -194,7 +198,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     if length < PERIOD + 4:
         raise ValueError(f"length must be at least {PERIOD + 4} bytes")
     kind = docs.schema[doc_id].dataType.simpleString()
-    parts = written(_packed(docs, doc_id, text), "text-parts")
+    parts = written(_packed(docs, doc_id, text), "text-parts", **PART_FILES)
     size = parts.agg(F.sum(F.element_at("ends", -1))).first()[0] or 0
     bits = max(0, int(size // RANGE).bit_length())
 

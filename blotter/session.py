@@ -48,8 +48,11 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/blotter/{name}-{uuid.uuid4().hex}"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the session's shared folder and read back, so that later steps start from files."""
+def written(df: DataFrame, name: str, **options: str | int) -> DataFrame:
+    """``df`` written to the session's shared folder and read back, so that later steps start from files.
+
+    ``options`` go to the Parquet writer; names with dots are passed as ``**{"parquet.block.size": n}``.
+    """
     path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

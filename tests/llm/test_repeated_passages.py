@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 from collections import Counter
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,3 +65,13 @@ def test_odd_tables(spark, scratch):
     rows = sorted(tuple(r) for r in rp.documents_without_repeats(spark, scratch).fillna(-1).collect())
     nothing, mark = (hashlib.sha256(x).hexdigest() for x in (b"", b"!"))
     assert rows == [(-1, 337, 336, 1, mark), (1, 336, 336, 1, nothing), (1, 336, 336, 1, nothing), (2, 0, 0, 0, nothing)]
+
+
+def test_large_texts_are_stored_in_small_row_groups(spark):
+    """A reader holds a whole row group of texts in memory, so few parts may share one."""
+    lines = F.transform(F.sequence(F.lit(1), F.lit(65_000)), lambda i: F.sha2(F.concat_ws("-", "doc_id", i), 256))
+    docs = spark.range(12).toDF("doc_id").coalesce(1).select("doc_id", F.array_join(lines, "").alias("text"))
+    files = [f for f in rp.repeated_passages(docs).inputFiles() if "/text-parts" in f]
+    groups = [pq.ParquetFile(urlparse(f).path).metadata for f in files]
+    assert sum(m.num_rows for m in groups) == 12
+    assert max(m.row_group(i).num_rows for m in groups for i in range(m.num_row_groups)) <= 8
