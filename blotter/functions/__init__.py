@@ -12,7 +12,7 @@ from blotter.functions.codes import (
     is_known,
 )
 from blotter.functions.dates import EXPORT_TIMESTAMP_PATTERN, parse_date, parse_export_date, year_range
-from blotter.functions.geo import EARTH_RADIUS_KM, haversine_km
+from blotter.functions.geo import EARTH_RADIUS_KM, chord_km, haversine_chord, haversine_km
 from blotter.functions.text import parse_amount, split_codes, squeeze_spaces
 from blotter.functions.timeofday import DAY_PARTS, NIGHT, bucketize, day_part, is_clock_time
 
@@ -23,6 +23,7 @@ __all__ = [
     "EXPORT_TIMESTAMP_PATTERN",
     "NIGHT",
     "bucketize",
+    "chord_km",
     "code_label",
     "day_part",
     "decode",
@@ -30,6 +31,7 @@ __all__ = [
     "division_number",
     "has_code_prefix",
     "has_location",
+    "haversine_chord",
     "haversine_km",
     "is_clock_time",
     "is_firearm",

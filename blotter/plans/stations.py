@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions import division_number, has_location, haversine_km, is_firearm
+from blotter.functions import chord_km, division_number, has_location, haversine_chord, haversine_km, is_firearm
 from blotter.operators import count_by, join_tables, lookup, one_per_key, sized_broadcast, with_reach
 from blotter.plans.sqlparts import ALL_INCIDENTS, AREA_ID, FIREARM, LOCATED, haversine
 from blotter.session import written
@@ -149,35 +149,41 @@ def distance_quantiles_by_division_approx(spark: SparkSession, tables_dir: str,
     return out.select("area_id", "incident_count", F.col("q")[0].alias("p50_km"), F.col("q")[1].alias("p90_km"))
 
 
-def _station_distances(spark: SparkSession, tables_dir: str) -> Column:
-    """(distance_km, prec) from a row's lat and lon to every station, as one array.
-
-    The list has one row per police station.  It becomes part of the
-    expression, so the incidents are neither joined nor shuffled.
-    """
+def _station_list(spark: SparkSession, tables_dir: str) -> list[Row]:
+    """The stations with a number, few enough to become part of an expression."""
     st = station_points(stations(spark, tables_dir)).where("prec IS NOT NULL").limit(STATION_TERMS_BOUND + 1).collect()
     if len(st) > STATION_TERMS_BOUND:
         raise ValueError(f"the station table has more than {STATION_TERMS_BOUND} rows")
-    return F.array(
-        *[
-            F.struct(
-                haversine_km("lat", "lon", F.lit(r["station_lat"]), F.lit(r["station_lon"])).alias("distance_km"),
-                F.lit(r["prec"]).alias("prec"),
-            )
-            for r in st
-        ]
-    )
+    return st
+
+
+def _with_station_chords(rows: DataFrame, st: list[Row]) -> DataFrame:
+    """Add ``chords``: (chord, prec) from a row's lat and lon to every station, as one array.
+
+    The stations are part of the expression, so the incidents are neither joined nor
+    shuffled.  What depends on the row alone is worked out once a row, and the nearest
+    station has the least chord, so only chosen chords are turned into kilometres.
+    """
+    rows = rows.withColumns({"_phi": F.radians("lat"), "_lambda": F.radians("lon")}).withColumn("_cos", F.cos("_phi"))
+    chords = [
+        F.struct(
+            haversine_chord("_phi", "_lambda", "_cos", F.lit(r["station_lat"]), F.lit(r["station_lon"])).alias("chord"),
+            F.lit(r["prec"]).alias("prec"),
+        )
+        for r in st
+    ]
+    return rows.withColumn("chords", F.array(*chords)).drop("_phi", "_lambda", "_cos")
 
 
 def nearest_station_per_incident(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each located incident row, the nearest station (ties by number) and whether it is the own division's."""
     located = incidents(spark, tables_dir).select("dr_no", "area", "lat", "lon").where(has_location("lat", "lon"))
-    out = located.withColumn("nearest", F.array_min(_station_distances(spark, tables_dir)))
+    out = _with_station_chords(located, _station_list(spark, tables_dir)).withColumn("nearest", F.array_min("chords"))
     return out.select(
         "dr_no",
         division_number("area").alias("area_id"),
         F.col("nearest.prec").alias("nearest_prec"),
-        F.col("nearest.distance_km").alias("distance_km"),
+        chord_km("nearest.chord").alias("distance_km"),
         F.coalesce(F.col("nearest.prec") == division_number("area"), F.lit(False)).alias("own_division"),
     )
 
@@ -188,10 +194,12 @@ def division_station_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame
     Only rows whose division has a station count.  Both distances come from
     one expression, so a row whose nearest station is its own is never counted.
     """
+    st = _station_list(spark, tables_dir)
+    unplaced = {r["prec"] for r in st if r["station_lat"] is None or r["station_lon"] is None}
     located = incidents(spark, tables_dir).select(division_number("area").alias("area_id"), "lat", "lon").where(has_location("lat", "lon"))
-    far = located.withColumn("all", _station_distances(spark, tables_dir))
-    own = F.array_min(F.filter("all", lambda s: s["prec"] == F.col("area_id")))["distance_km"]
-    scored = far.select("area_id", own.alias("own_km"), F.array_min("all")["distance_km"].alias("nearest_km")).where("own_km IS NOT NULL")
+    far = _with_station_chords(located.where(F.col("area_id").isin([r["prec"] for r in st if r["prec"] not in unplaced])), st)
+    own = F.array_min(F.filter("chords", lambda s: s["prec"] == F.col("area_id")))["chord"]
+    scored = far.select("area_id", chord_km(own).alias("own_km"), chord_km(F.array_min("chords")["chord"]).alias("nearest_km"))
     return (
         scored.groupBy("area_id")
         .agg(F.count(F.lit(1)).alias("located_count"), F.count(F.when(F.col("nearest_km") < F.col("own_km"), 1)).alias("mismatched_count"))
@@ -207,8 +215,8 @@ def additional_station_sites(spark: SparkSession, tables_dir: str, sites: int =
     are nearer than its nearest station or chosen site, which are found by a grid.
     """
     rows = located_firearm_rows(incidents(spark, tables_dir))
-    nearest = F.array_min(_station_distances(spark, tables_dir))["distance_km"]
-    points = written(count_by(rows, "lat", "lon", name="n").withColumn("km", nearest), "firearm-points")
+    counted = _with_station_chords(count_by(rows, "lat", "lon", name="n"), _station_list(spark, tables_dir))
+    points = written(counted.withColumn("km", chord_km(F.array_min("chords")["chord"])).drop("chords"), "firearm-points")
     middle = geocodes(spark, tables_dir).where("zip_code IS NOT NULL").distinct().groupBy("zip_code").agg(F.avg("lat").alias("site_lat"), F.avg("lon").alias("site_lon"))
     candidates = written(middle, "station-candidates")
     # ZIP codes with the same middle get the same gain.

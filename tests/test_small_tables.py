@@ -196,6 +196,11 @@ def test_income_extremes_by_hand(spark, small):
         assert canonical(income.descent_by_income_extremes(spark, root, strategy=strategy).collect()) == got
 
 
+def test_only_chosen_stations_are_turned_into_kilometres(spark, small):
+    for job, distances in ((stations.nearest_station_per_incident, 1), (stations.division_station_mismatch, 2)):
+        assert job(spark, small[0])._jdf.queryExecution().optimizedPlan().toString().count("ASIN(") == distances
+
+
 def test_station_distances_by_hand(spark, small):
     root, older, newer, *_, st = small
     by_prec = defaultdict(list)
