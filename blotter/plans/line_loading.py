@@ -35,17 +35,16 @@ def load_export_lines(spark: SparkSession, text_paths: Mapping[str, str], loaded
         read_lines(spark, path).select(F.lit(name).alias("source"), F.col("value").alias("line_text"))
         for name, path in text_paths.items()
     )
-    split = lines.select(
-        "source",
-        "line_text",
-        field_count(F.col("line_text")).alias("field_count"),
-        parse_delimited("line_text", len(EXPORT_NAMES)).alias("r"),
-    )
-    rows = drop_header_rows(split, F.col("r.f0"), EXPORT_NAMES[0])
+    counted = lines.withColumn("field_count", field_count(F.col("line_text")))
     complete = F.col("field_count") == len(EXPORT_NAMES)
+
+    def parsed(some: DataFrame) -> DataFrame:
+        """Only the lines that a table keeps are split into fields."""
+        return drop_header_rows(some.withColumn("r", parse_delimited("line_text", len(EXPORT_NAMES))), F.col("r.f0"), EXPORT_NAMES[0])
+
     typed = [F.col(f"r.f{i}").try_cast(kind).alias(name) for i, (name, kind) in enumerate(EXPORT_COLUMNS)]
-    write_parquet(rows.where(complete).select("source", *typed), loaded_path)
-    malformed = rows.where(~complete).select(
+    write_parquet(parsed(counted.where(complete)).select("source", *typed), loaded_path)
+    malformed = parsed(counted.where(~complete)).select(
         "source", F.trim("r.f0").try_cast("bigint").alias("dr_no"), "field_count", "line_text"
     )
     write_parquet(malformed, malformed_path)
