@@ -98,6 +98,18 @@ def test_close_pairs_everywhere_on_the_globe(spark):
         assert len(got) == len(want) and {tuple(sorted(r)) for r in got} == want
 
 
+def test_close_pairs_shuffle_their_rows_once(spark):
+    rows = spark.range(500).selectExpr("id", "id % 3 AS k", "34 + id % 17 / 100 AS lat", "-118 + id % 19 / 100 AS lon")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = close_pairs(rows, ["k"], 2.0)
+        assert pairs.collect()
+        assert "ReusedExchange" in pairs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(5, 5), (None, 3), (90, 80), (80, 90)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
