@@ -16,9 +16,12 @@ from blotter.operators import count_by
 from blotter.plans.common import with_occurrence
 from blotter.plans.sqlparts import ALL_INCIDENTS, AREA_ID, DATE_OCC, DATE_RPTD
 from blotter.schemas import EXPORT_NAMES, NEWER_EXPORT, OLDER_EXPORT
-from blotter.session import fresh_path
+from blotter.session import fresh_path, written
 from blotter.sources import incidents, newer_incidents, write_parquet
 
+# Hashes of repeated rows that may be sent to every task.
+REPEATED_HASHES_BOUND = 5_000_000
+
 
 def conform_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both exports in one typed schema: parsed dates, integer division, library names."""
@@ -66,6 +69,23 @@ def duplicate_report_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def without_repeats(df: DataFrame, most: int = REPEATED_HASHES_BOUND) -> DataFrame:
+    """``df`` with one row for each set of equal rows, NULLs counting as equal.
+
+    Equal rows have equal hashes, so a row whose hash occurs once has no repeat and stays
+    where it is.  Only the others are shuffled whole and compared.  If more than ``most``
+    hashes occur repeatedly, all rows are.
+    """
+    row_hash = F.xxhash64(*df.columns)
+    counts = df.select(row_hash.alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("n"))
+    repeated = written(counts.where("n > 1").select("_hash"), "repeated-hashes")
+    if repeated.count() > most:
+        return df.dropDuplicates()
+    hashed = df.withColumn("_hash", row_hash)
+    single = hashed.join(F.broadcast(repeated), "_hash", "left_anti").select(*df.columns)
+    return single.unionByName(hashed.join(F.broadcast(repeated), "_hash", "left_semi").select(*df.columns).dropDuplicates())
+
+
 def deduplicate_exact_rows(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Write both exports without exact repeated rows and return the written table.
 
@@ -74,8 +94,7 @@ def deduplicate_exact_rows(spark: SparkSession, tables_dir: str, output_path: st
     all stay.
     """
     path = output_path or fresh_path(spark, "deduplicated-incidents")
-    distinct = incidents(spark, tables_dir, with_source=True).dropDuplicates()
-    write_parquet(distinct, path)
+    write_parquet(without_repeats(incidents(spark, tables_dir, with_source=True)), path)
     return spark.read.parquet(path)
 
 

@@ -17,7 +17,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from blotter.functions.geo import haversine_km_py
-from blotter.plans import dayparts, income, months, offences, profiles, stations
+from blotter.plans import dayparts, income, months, offences, profiles, quality, stations
 from blotter.schemas import EXPORT_COLUMNS, EXPORT_NAMES
 from tests.conftest import canonical
 
@@ -263,3 +263,12 @@ def test_division_year_over_year_by_hand(spark, small):
     assert canonical(got) == canonical(want)
     # The exports skip 2017, so no division has a previous count for 2018.
     assert all(r.previous_count is None for r in got if r.year == 2018)
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_rows_without_repeats(spark, most):
+    zero, nan = [(1, "a", 0.0), (1, "a", -0.0)], [(2, None, math.nan)] * 3
+    rows = zero + nan + [(None, "a", 1.0), (None, "A", 1.0), (None, "a ", 1.0), (None, None, None), (None, None, None), (3, "b", 2.0)]
+    got = quality.without_repeats(spark.createDataFrame(rows, "i int, s string, x double"), most).collect()
+    want = [(1, "a", "0.0"), (2, None, "nan"), (None, "a", "1.0"), (None, "A", "1.0"), (None, "a ", "1.0"), (None, None, "None"), (3, "b", "2.0")]
+    assert sorted(((r.i, r.s, str(r.x).lstrip("-")) for r in got), key=repr) == sorted(want, key=repr)
