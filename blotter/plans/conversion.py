@@ -20,6 +20,11 @@ from blotter.sources import conform, convert_to_parquet, read_csv, union_all, wi
 # Rows per output file of a partitioned write; each input task writes at most
 # one file per year it holds, split further at this many rows.
 MAX_RECORDS_PER_FILE = 5_000_000
+# Years that a task writes side by side, and the bytes that it holds back for each before
+# they go to the file.  A task sorts only the rows of years beyond that.
+YEARS_AT_ONCE = 40
+YEAR_BUFFER_BYTES = 16 * 2**20
+WRITERS_KEY = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def convert_exports(spark: SparkSession, csv_paths: Mapping[str, str], out_dir: str) -> dict[str, str]:
@@ -58,9 +63,20 @@ def convert_exports_by_year(spark: SparkSession, csv_paths: list[str], out_path:
 
 
 def write_by_year(reports: DataFrame, out_path: str) -> None:
-    """Store reports partitioned by occurrence year, each with its date as ``occurred_on``."""
-    dated = add_occurrence_year(reports).sortWithinPartitions("year")
-    dated.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).mode("errorifexists").partitionBy("year").parquet(out_path)
+    """Store reports partitioned by occurrence year, each with its date as ``occurred_on``.
+
+    Every task keeps the files of its years open side by side, so reports are neither
+    shuffled nor sorted (and spilled) before they are written.
+    """
+    options = {"maxRecordsPerFile": MAX_RECORDS_PER_FILE, "parquet.block.size": YEAR_BUFFER_BYTES}
+    writer = add_occurrence_year(reports).write.options(**options).mode("errorifexists").partitionBy("year")
+    conf = reports.sparkSession.conf
+    before = conf.get(WRITERS_KEY)
+    conf.set(WRITERS_KEY, YEARS_AT_ONCE)
+    try:
+        writer.parquet(out_path)
+    finally:
+        conf.set(WRITERS_KEY, before)
 
 
 def read_by_year(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import time
+
+import pyarrow as pa
 
 from blotter.plans import conversion, dayparts, income, months
 from blotter.schemas import EXPORTS
@@ -20,6 +24,34 @@ def test_income_extremes_from_stored_dates_scan_one_year_only(spark, sf001, scra
     assert "date_occ" not in plan
 
 
+def test_reports_are_stored_while_they_are_still_being_read(spark, scratch):
+    path = f"{scratch}/incidents.parquet"
+
+    def reports(batches):
+        def batch(rows, files):
+            return pa.RecordBatch.from_pydict({"date_occ": ["01/02/2015 12:00:00 AM"] * rows, "files": pa.array([files] * rows, pa.int32())})
+
+        yield from (batch(10_000, 0) for _ in batches for _ in range(20))
+        until = time.time() + 20
+        while not (begun := glob.glob(f"{path}/_temporary/**/*.parquet", recursive=True)) and time.time() < until:
+            time.sleep(0.1)
+        yield batch(1, len(begun))
+
+    conversion.write_by_year(spark.range(0, 1, 1, 1).mapInArrow(reports, "date_occ string, files int"), path)
+    assert spark.read.parquet(path).where("files > 0 AND year = 2015").count() == 1
+
+
+def test_more_years_than_are_written_side_by_side(spark, scratch, monkeypatch):
+    monkeypatch.setattr(conversion, "YEARS_AT_ONCE", 3)
+    monkeypatch.setattr(conversion, "MAX_RECORDS_PER_FILE", 4)
+    before = spark.conf.get(conversion.WRITERS_KEY)
+    rows = [(i, "junk" if i % 12 == 0 else f"01/02/{2000 + i % 12} 12:00:00 AM") for i in range(240)]
+    conversion.write_by_year(spark.createDataFrame(rows, "dr_no int, date_occ string").coalesce(1), f"{scratch}/incidents.parquet")
+    stored = spark.read.parquet(f"{scratch}/incidents.parquet").select("dr_no", "year").collect()
+    assert canonical(stored) == canonical([(i, 2000 + i % 12 if i % 12 else None) for i in range(240)])
+    assert spark.conf.get(conversion.WRITERS_KEY) == before
+
+
 def test_busiest_months_use_a_stored_date_before_the_text(spark):
     rows = [("01/02/2015 12:00:00 AM", dt.date(2016, 3, 4)), ("junk", dt.date(2016, 3, 5)), ("01/02/2015 12:00:00 AM", None)]
     df = spark.createDataFrame(rows, "date_occ string, occurred_on date")
